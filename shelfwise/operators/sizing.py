@@ -1,0 +1,24 @@
+"""Size-checked broadcasting.
+
+A lookup is broadcast only after its row count has been checked against a
+limit; the count is bounded by ``limit(max_rows + 1)`` so it never scans a
+large table in full. Above the limit the caller's shuffle strategy is used.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups up to this many rows are shipped to every task.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``F.broadcast(df)`` when it is small enough, otherwise ``df`` unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
