@@ -73,12 +73,14 @@ def sensitive_classifier(cosmetics_feed: DataFrame, reg_param: float = 0.02, min
     return scored.select("name", "brand", "sensitive", vector_to_array("probability")[1].alias("score"))
 
 
-def product_segments(mart: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
+def product_segments(mart: DataFrame, k: int = 8, seed: int = 7, vocab_size: int = 1024) -> DataFrame:
     """Cluster products (distinct catalog, brand and name) by ingredient profile and price.
 
-    A product's profile is the TF-IDF of its distinct tokens, L2-normalized,
-    next to its standardized log mean price; k-means assigns each product a
-    segment. Returns the product key, mean price, token count and segment.
+    A product's profile is the TF-IDF of its distinct tokens over the
+    ``vocab_size`` most frequent ingredients (k-means centres are dense, so
+    the profile width is kept small), L2-normalized, next to its
+    standardized log mean price; k-means assigns each product a segment.
+    Returns the product key, mean price, token count and segment.
     """
     tok = insights.with_tokens(mart)
     products = tok.select("source", "brand", "product_name", "price", F.explode("tokens").alias("token")).groupBy(
@@ -89,7 +91,7 @@ def product_segments(mart: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     products = products.withColumn("log_price", F.array(F.log("mean_price")))
     products = products.withColumn("log_price_vec", array_to_vector("log_price"))
     pipeline = Pipeline(stages=[
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=NUM_FEATURES, binary=True),
+        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size, minDF=2, binary=True),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="profile", p=2.0),
         StandardScaler(inputCol="log_price_vec", outputCol="price_scaled", withMean=True, withStd=True),
