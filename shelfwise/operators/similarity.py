@@ -6,9 +6,10 @@ the candidate work; their mutual pairs come straight from the member lists.
 
 ``similar_set_pairs`` is exact. It uses prefix filtering: order each set's
 tokens from rarest to commonest (global document frequency, ties by
-token); two sets with Jaccard at least ``t`` must share a token among the
-first ``|s| - ceil(t * |s|) + 1`` of each. Candidates therefore meet on rare
-tokens only, are pruned by the size filter, and are verified exactly.
+token); two sets with Jaccard at least ``t`` share their ``m`` smallest
+common tokens within the first ``|s| - ceil(t * |s|) + m`` tokens of each.
+Candidates therefore meet on pairs of rare tokens only, are pruned by the
+size filter, and are verified exactly.
 
 ``minhash_set_pairs`` replaces the prefix index by MinHash banding (``bands``
 bands of ``rows`` hashes each): similar sets share a band key with high
@@ -66,8 +67,17 @@ def _verify(cands: DataFrame, nodes: DataFrame, threshold: float) -> DataFrame:
     return scored.where(F.col("jaccard") >= threshold).select("a", "b", "jaccard")
 
 
-def similar_set_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
-    """Exact pairs (a < b) of distinct sets with Jaccard at least ``threshold``."""
+def similar_set_pairs(nodes: DataFrame, threshold: float, shared: int = 2) -> DataFrame:
+    """Exact pairs (a < b) of distinct sets with Jaccard at least ``threshold``.
+
+    With overlap ``o`` and tokens in one global order, the ``shared``
+    smallest common tokens of two sets lie in both sets' first
+    ``|s| - o + shared`` tokens. Since ``o >= ceil(threshold * |s|)`` for
+    every admissible partner, each set emits every ``shared``-subset of that
+    prefix as a signature, and every qualifying pair meets on at least one.
+    Keying on token pairs instead of single tokens keeps the buckets small
+    even when the vocabulary is small and every token is common.
+    """
     df = nodes.select("set_id", F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("df")
     )
@@ -75,16 +85,30 @@ def similar_set_pairs(nodes: DataFrame, threshold: float) -> DataFrame:
         broadcast_if_small(df), "token"
     )
     eps = 1e-9
-    prefix_len = F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - eps) + 1
+    prefix_len = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - eps) + shared)
     ordered = ranked.groupBy("set_id", "size").agg(
         F.array_sort(F.collect_list(F.struct("df", "token"))).alias("_ordered")
     )
     prefixes = ordered.select(
-        "set_id", "size", F.explode(F.slice("_ordered", 1, prefix_len)).alias("_p")
-    ).select("set_id", "size", F.col("_p.token").alias("token"))
-    left = prefixes.select("token", F.col("set_id").alias("a"), F.col("size").alias("sa"))
-    right = prefixes.select("token", F.col("set_id").alias("b"), F.col("size").alias("sb"))
-    cands = left.join(right, "token").where(
+        "set_id", "size", F.transform(F.slice("_ordered", 1, prefix_len), lambda x: x["token"]).alias("p")
+    )
+    if shared == 1:
+        sigs = F.transform(F.col("p"), lambda x: F.array(x))
+    else:
+        n = F.size("p")
+        sigs = F.flatten(F.transform(
+            F.sequence(F.lit(0), F.greatest(n - 2, F.lit(0))),
+            lambda i: F.transform(
+                F.sequence(i + 1, F.greatest(n - 1, i + 1)),
+                lambda j: F.array(F.element_at(F.col("p"), i + 1), F.element_at(F.col("p"), j + 1)),
+            ),
+        ))
+    keyed = prefixes.select("set_id", "size", F.explode(F.array_distinct(sigs)).alias("sig")).where(
+        F.size("sig") == shared
+    )
+    left = keyed.select("sig", F.col("set_id").alias("a"), F.col("size").alias("sa"))
+    right = keyed.select("sig", F.col("set_id").alias("b"), F.col("size").alias("sb"))
+    cands = left.join(right, "sig").where(
         (F.col("a") < F.col("b"))
         & (F.col("sb") >= F.col("sa") * F.lit(threshold) - eps)
         & (F.col("sa") >= F.col("sb") * F.lit(threshold) - eps)
