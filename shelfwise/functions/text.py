@@ -40,7 +40,9 @@ def has_multiple_items(cleaned) -> Column:
 
     Nulls, empty text, single items and lists that start with a comma fail.
     """
-    return F.coalesce(F.instr(_col(cleaned), ",") > 1, F.lit(False))
+    c = _col(cleaned)
+    # Written null-intolerant so that Catalyst pushes IsNotNull into the scan.
+    return c.isNotNull() & (F.instr(c, ",") > 1)
 
 
 def price_digits(c) -> Column:

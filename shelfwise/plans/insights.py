@@ -188,6 +188,18 @@ def brand_pattern_gaps(skincare_feed: DataFrame, patterns: DataFrame) -> DataFra
     )
 
 
+def brand_pattern_conflicts(skincare_feed: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Names whose matching patterns point at more than one brand, to clean up the lookup."""
+    joined = brand_pattern_join(skincare_feed.select("product_name"), patterns).where(F.col("pattern").isNotNull())
+    per_name = joined.groupBy("product_name").agg(
+        F.array_sort(F.collect_set("brand")).alias("brands"),
+        F.array_sort(F.collect_set("pattern")).alias("patterns"),
+    )
+    rows = skincare_feed.groupBy("product_name").agg(F.count(F.lit(1)).alias("n_rows"))
+    conflicts = per_name.where(F.size("brands") > 1)
+    return conflicts.join(rows, "product_name").select("product_name", "brands", "patterns", "n_rows")
+
+
 def feed_overlap(cosmetics_feed: DataFrame, cosmetics_extra: DataFrame, skincare_feed: DataFrame,
                  skincare_extra: DataFrame) -> DataFrame:
     """Product keys delivered by both a base feed and its supplementary feed."""
@@ -299,6 +311,11 @@ def brand_pattern_gaps_job(spark, tables_dir: str) -> DataFrame:
     return brand_pattern_gaps(t.skincare_feed, t.brand_patterns)
 
 
+def brand_pattern_conflicts_job(spark, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return brand_pattern_conflicts(t.skincare_feed, t.brand_patterns)
+
+
 def feed_overlap_job(spark, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return feed_overlap(t.cosmetics_feed, t.cosmetics_extra, t.skincare_feed, t.skincare_extra)

@@ -149,3 +149,17 @@ counts AS (SELECT ingredient, partner, count(*) AS n_products FROM pairs WHERE i
 ranked AS (SELECT *, row_number() OVER (PARTITION BY ingredient ORDER BY n_products DESC, partner) AS rank FROM counts)
 SELECT ingredient, partner, n_products, CAST(rank AS INTEGER) AS rank FROM ranked WHERE rank <= 10
 """
+
+BRAND_PATTERN_CONFLICTS_SQL = """
+WITH j AS (
+  SELECT s.product_name, b.pattern, b.brand
+  FROM skincare_feed s JOIN brand_patterns b ON contains(lower(s.product_name), b.pattern)
+),
+per AS (
+  SELECT product_name, list_sort(list_distinct(list(brand))) AS brands,
+         list_sort(list_distinct(list(pattern))) AS patterns
+  FROM j GROUP BY product_name
+),
+n AS (SELECT product_name, count(*) AS n_rows FROM skincare_feed GROUP BY product_name)
+SELECT per.product_name, brands, patterns, n_rows FROM per JOIN n USING (product_name) WHERE len(brands) > 1
+"""

@@ -118,6 +118,28 @@ def date_anomalies(sales: DataFrame, as_of: dt.date, session_time_zone: str = "U
     return tagged.groupBy("_source_file", "reason").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def late_arrivals(sales: DataFrame, session_time_zone: str = "UTC") -> DataFrame:
+    """Per month of sale: rows, rows that came in a later month's file, their revenue and delay.
+
+    A file loaded in month M covers month M - 1, so a row is late when its
+    valid day falls before that month; ``max_months_late`` is the largest gap.
+    """
+    day = valid_day("date")
+    covered = F.add_months(utc_month_start("_loaded_at", session_time_zone), -1)
+    sale_month = F.trunc(day, "month")
+    months_late = F.months_between(covered, sale_month).cast("int")
+    dated = sales.where(day.isNotNull()).select(
+        F.date_format(sale_month, "yyyy-MM").alias("month"), "amount",
+        F.when(sale_month < covered, months_late).alias("_late"),
+    )
+    return dated.groupBy("month").agg(
+        F.count(F.lit(1)).alias("n_sales"),
+        F.count("_late").alias("n_late"),
+        F.sum(F.when(F.col("_late").isNotNull() & ~F.isnan("amount"), F.col("amount"))).alias("late_revenue"),
+        F.max("_late").alias("max_months_late"),
+    )
+
+
 def quarantine(mart: DataFrame) -> DataFrame:
     """Mart rows with the sorted names of the rules they break."""
     broken = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in quarantine_rules()])
@@ -175,6 +197,11 @@ def sales_heavy_hitters_job(spark, tables_dir: str) -> DataFrame:
     return heavy_hitters(Tables(spark, tables_dir).sales_feed, "product", support=0.01, error=0.001)
 
 
+def sales_late_arrivals_job(spark, tables_dir: str) -> DataFrame:
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    return late_arrivals(Tables(spark, tables_dir).sales_feed, tz)
+
+
 def sales_quarantine_job(spark, tables_dir: str) -> DataFrame:
     """Write the passing and quarantined mart rows, then read both back."""
     mart = models.mart_sales(models.stg_sales_data(Tables(spark, tables_dir).sales_feed))

@@ -113,3 +113,20 @@ SELECT r.table_name, r.status AS last_status, r.rows_loaded AS last_rows_loaded,
        s.last_success_at, n.attempts_since_success
 FROM ranked r JOIN succ s USING (table_name) JOIN since n USING (table_name) WHERE r.r = 1
 """
+
+SALES_LATE_ARRIVALS_SQL = f"""
+WITH d AS (
+  SELECT {VALID_DAY} AS day, amount,
+         CAST(date_trunc('month', _loaded_at) AS DATE) - INTERVAL 1 MONTH AS covered FROM sales_feed
+),
+m AS (
+  SELECT strftime(day, '%Y-%m') AS month, amount,
+         CASE WHEN date_trunc('month', day) < covered
+              THEN CAST(date_diff('month', date_trunc('month', day), covered) AS INTEGER) END AS late
+  FROM d WHERE day IS NOT NULL
+)
+SELECT month, count(*) AS n_sales, count(late) AS n_late,
+       sum(CASE WHEN late IS NOT NULL AND NOT isnan(amount) THEN amount END) AS late_revenue,
+       max(late) AS max_months_late
+FROM m GROUP BY month
+"""

@@ -17,6 +17,7 @@ CASES = [
     (insights.brand_price_summary_job, sql.BRAND_PRICE_SUMMARY_SQL),
     (insights.brand_pattern_gaps_job, sql.BRAND_PATTERN_GAPS_SQL),
     (insights.feed_overlap_job, sql.FEED_OVERLAP_SQL),
+    (insights.brand_pattern_conflicts_job, sql.BRAND_PATTERN_CONFLICTS_SQL),
     (insights.ingredient_cooccurrence_job, sql.INGREDIENT_COOCCURRENCE_SQL),
 ]
 

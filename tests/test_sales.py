@@ -16,6 +16,7 @@ CASES = [
     (sales.sales_duplicate_rows_job, sql.SALES_DUPLICATE_ROWS_SQL),
     (sales.sales_date_anomalies_job, sql.SALES_DATE_ANOMALIES_SQL),
     (sales.sales_quarantine_job, sql.SALES_QUARANTINE_SQL),
+    (sales.sales_late_arrivals_job, sql.SALES_LATE_ARRIVALS_SQL),
     (audit.ingestion_summary_job, sql.INGESTION_SUMMARY_SQL),
     (audit.ingest_latest_status_job, sql.INGEST_LATEST_STATUS_SQL),
 ]
