@@ -19,6 +19,16 @@ ASCII_SPACE_CLASS = "[ \\t\\n\\r\\f\\x0B]"
 # Unicode white space, no-break space included, for trimming list tokens.
 UNICODE_SPACE_CLASS = "(?U)\\s"
 
+# The same characters listed out (the Unicode White_Space property): tab, line
+# feed, vertical tab, form feed, carriage return, space, next line, no-break
+# space, ogham space mark, en quad to hair space, line separator, paragraph
+# separator, narrow no-break space, medium mathematical space, ideographic space.
+UNICODE_SPACE_CHARS = (
+    "\t\n\u000b\f\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -108,12 +118,7 @@ def ingredient_tokens(cleaned) -> Column:
     only, so ``1,2-Hexanediol`` yields ``2-hexanediol``. Null gives null.
     """
     parts = F.split(_col(cleaned), ",", -1)
-    trimmed = F.transform(
-        parts,
-        lambda t: F.lower(
-            F.regexp_replace(t, "^" + UNICODE_SPACE_CLASS + "+|" + UNICODE_SPACE_CLASS + "+$", "")
-        ),
-    )
+    trimmed = F.transform(parts, lambda t: F.lower(F.btrim(t, F.lit(UNICODE_SPACE_CHARS))))
     return F.filter(trimmed, lambda t: (t != "") & ~t.rlike("^[0-9]+$"))
 
 

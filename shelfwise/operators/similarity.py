@@ -45,8 +45,10 @@ def product_sets(products: DataFrame, min_tokens: int = 5) -> DataFrame:
     ``products`` has the key columns and ``tokens`` (one array per mart row);
     the set of a product is the union of its rows' tokens.
     """
-    pairs = products.select(*KEY, F.explode("tokens").alias("token")).distinct()
-    sets = pairs.groupBy(*KEY).agg(F.array_sort(F.collect_list("token")).alias("tokens"))
+    # collect_set de-duplicates on the map side, so even a key held by a large
+    # share of rows ships at most its distinct tokens from each task.
+    pairs = products.select(*KEY, F.explode("tokens").alias("token"))
+    sets = pairs.groupBy(*KEY).agg(F.array_sort(F.collect_set("token")).alias("tokens"))
     sets = sets.withColumn("size", F.size("tokens")).where(F.col("size") >= min_tokens)
     return sets.withColumn("set_id", _set_id(F.col("tokens")))
 
@@ -127,12 +129,14 @@ def minhash_signature(tokens: Column, n_hashes: int, seed: int) -> Column:
     return F.array(*[F.array_min(F.transform(tokens, _slot_hash(seed, i))) for i in range(n_hashes)])
 
 
-def minhash_set_pairs(nodes: DataFrame, threshold: float, bands: int = 16, rows: int = 4,
+def minhash_set_pairs(nodes: DataFrame, threshold: float, bands: int = 32, rows: int = 8,
                       seed: int = 17) -> DataFrame:
     """Pairs (a < b) of distinct sets found by MinHash banding, verified exactly.
 
     A pair with Jaccard ``J`` becomes a candidate with probability
-    ``1 - (1 - J**rows)**bands`` (0.99999996 at 0.9 with the defaults).
+    ``1 - (1 - J**rows)**bands``: above 0.99999998 at 0.9 with the defaults,
+    about 0.002 at 0.3. Eight hashes per band keep the buckets selective even
+    when most products share a few very common ingredients.
     """
     sig = nodes.select("set_id", minhash_signature(F.col("tokens"), bands * rows, seed).alias("sig"))
     keyed = sig.select(

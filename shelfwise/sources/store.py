@@ -4,8 +4,8 @@ A stored table is a folder of versions. ``replace_table`` writes the new
 rows into a fresh version folder; Spark's commit protocol marks a finished
 write with ``_SUCCESS``, and readers take the newest committed version. A
 write that fails midway therefore leaves the previous version in place, and
-no reader ever sees a partial table. The row count comes from an
-``Observation`` on the write itself, without a second read.
+no reader ever sees a partial table. The row count comes from the
+committed files' Parquet footers, without a second read of the rows.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 VERSION_PREFIX = "v"
 COMMIT_MARKER = "_SUCCESS"
@@ -58,13 +57,15 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def replace_table(df: DataFrame, path: str) -> int:
-    """Replace a stored table (schema included) with ``df``; returns the rows written."""
+    """Replace a stored table (schema included) with ``df``; returns the rows written.
+
+    The count comes from the Parquet footers of the files just committed
+    (row-group metadata only), so the rows are never read a second time.
+    """
     spark = df.sparkSession
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    obs = Observation("rows_written")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    observed.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/{version}")
-    return int(obs.get["rows"])
+    version = f"{path.rstrip('/')}/{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(version)
+    return int(spark.read.parquet(version).count())
 
 
 def append_rows(df: DataFrame, path: str) -> None:
