@@ -89,14 +89,16 @@ def product_segments(mart: DataFrame, k: int = 8, seed: int = 7, vocab_size: int
         F.collect_set("token").alias("tokens"), F.avg(F.col("price").cast("double")).alias("mean_price")
     ).where(F.col("mean_price") > 0)
     products = products.withColumn("log_price", F.array(F.log("mean_price")))
-    products = products.withColumn("log_price_vec", array_to_vector("log_price"))
+    # Several estimators pass over the products; a checkpoint in the shared
+    # folder keeps them from recomputing the mart and cuts the lineage.
+    products = products.withColumn("log_price_vec", array_to_vector("log_price")).checkpoint()
     pipeline = Pipeline(stages=[
         CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size, minDF=2, binary=True),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="profile", p=2.0),
         StandardScaler(inputCol="log_price_vec", outputCol="price_scaled", withMean=True, withStd=True),
         VectorAssembler(inputCols=["profile", "price_scaled"], outputCol="features"),
-        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=30),
+        KMeans(featuresCol="features", predictionCol="segment", k=k, seed=seed, maxIter=20),
     ])
     model = pipeline.fit(products)
     return model.transform(products).select(
