@@ -7,6 +7,10 @@ table untouched (the file is parsed in full before any write starts); an
 error after that is ``FAILED``. One bad source never stops the others, and
 the run as a whole fails at its end when any source failed. Each source is
 one distributed read-and-write job; the Spark driver only sequences them.
+
+A source with a declared schema skips type inference and is read once, as
+it is written: a parse error aborts the write before it commits, which
+keeps the old table just as the inference path does.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.columns import add_lineage, normalize_columns
 from .audit_log import FAILED, SKIPPED, SUCCESS, Attempt, append_attempts
-from .csv import scan_csv
+from .csv import PARSE_ERROR_MARK, read_csv_declared, scan_csv
 from .store import read_table, replace_table, table_exists
 
 REFERENCE_SOURCE = "in-code reference"
@@ -35,6 +39,7 @@ class SourceSpec:
     description: str = ""
     multi_line: bool = False
     sep: str = ","
+    schema: object = None  # a StructType of the file's columns, in header order
     options: dict = field(default_factory=dict)
 
 
@@ -86,6 +91,8 @@ def _short(exc: Exception) -> str:
 def load_source(layer: RawLayer, landing_dir: str, source: SourceSpec, loaded_at: dt.datetime) -> Attempt:
     """Load one catalogued file into its raw table and describe the attempt."""
     path = f"{landing_dir.rstrip('/')}/{source.file}"
+    if source.schema is not None:
+        return _load_declared(layer, path, source, loaded_at)
     scanned = scan_csv(layer.spark, path, multi_line=source.multi_line, sep=source.sep)
     if scanned.frame is None:
         return Attempt(source.table, source.file, 0, SKIPPED, None, loaded_at)
@@ -97,6 +104,24 @@ def load_source(layer: RawLayer, landing_dir: str, source: SourceSpec, loaded_at
     return Attempt(source.table, source.file, rows, SUCCESS, None, loaded_at)
 
 
+def _load_declared(layer: RawLayer, path: str, source: SourceSpec, loaded_at: dt.datetime) -> Attempt:
+    """Single-pass load of a source with a declared schema.
+
+    The file is read once, while it is written; a parse error aborts the
+    write before it commits, so the old table stays and the source is SKIPPED.
+    """
+    try:
+        frame = read_csv_declared(layer.spark, path, source.schema, source.multi_line, source.sep)
+        shaped = add_lineage(frame, source.file, loaded_at)
+        rows = replace_table(shaped, layer.table_path(source.table))
+    except Exception as exc:
+        text = str(exc)
+        if PARSE_ERROR_MARK in text or "PATH_NOT_FOUND" in text or "does not exist" in text:
+            return Attempt(source.table, source.file, 0, SKIPPED, None, loaded_at)
+        return Attempt(source.table, source.file, 0, FAILED, _short(exc), loaded_at)
+    return Attempt(source.table, source.file, rows, SUCCESS, None, loaded_at)
+
+
 def load_reference_rows(layer: RawLayer, rows: DataFrame, loaded_at: dt.datetime, table: str = RISK_TABLE) -> Attempt:
     """Publish literal reference rows as a raw table with lineage."""
     try:

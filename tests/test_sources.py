@@ -101,3 +101,23 @@ def test_failed_write_is_reported(spark, folder):
     assert result.attempts[0].status == "FAILED" and "collide" in result.attempts[0].error_message
     with pytest.raises(RuntimeError):
         result.raise_if_failed()
+
+
+def test_declared_schema_single_pass(spark, folder):
+    from pyspark.sql import types as T
+
+    landing = os.path.join(folder, "landing")
+    os.makedirs(landing)
+    write(landing, "ok.csv", "name,n\nAna,1\nNA,\n")
+    write(landing, "long.csv", "name,n\nAna,1,extra\n")
+    write(landing, "typed.csv", "name,n\nAna,one\n")
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("n", T.LongType())])
+    layer = ingest.RawLayer(spark, os.path.join(folder, "wh"))
+    catalog = [ingest.SourceSpec("ok.csv", "ok", schema=schema), ingest.SourceSpec("long.csv", "long", schema=schema),
+               ingest.SourceSpec("typed.csv", "typed", schema=schema),
+               ingest.SourceSpec("gone.csv", "gone", schema=schema)]
+    result = ingest.run_ingestion(layer, landing, catalog, AT)
+    assert [(a.table_name, a.status, a.rows_loaded) for a in result.attempts] == [
+        ("ok", "SUCCESS", 2), ("long", "SKIPPED", 0), ("typed", "SKIPPED", 0), ("gone", "SKIPPED", 0)]
+    assert [tuple(r)[:2] for r in layer.read("ok").collect()] == [("Ana", 1), (None, None)]
+    assert not layer.exists("long")
