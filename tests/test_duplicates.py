@@ -5,7 +5,8 @@ from shelfwise.plans import duplicates
 from shelfwise.plans.duplicates_sql import INGREDIENT_DUPES_EXACT_SQL
 from tests.oracle import assert_same_rows, duckdb_rows
 
-THRESHOLD_SQL = INGREDIENT_DUPES_EXACT_SQL.replace("WHERE jaccard >= 0.8", "WHERE jaccard >= 0.55")
+THRESHOLD_SQL = INGREDIENT_DUPES_EXACT_SQL.replace("WHERE jaccard >= 0.8", "WHERE jaccard >= 0.55").replace(
+    "0.8 * len", "0.55 * len")
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
