@@ -39,13 +39,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach, and all
-    intermediate tables and checkpoints of this package live under it. Only when
-    the session leaves it unset (a local run) is a fresh local folder taken.
+    intermediate tables and checkpoints of this package live under it; a
+    cluster session without it is refused. Only a local-mode session that
+    leaves it unset gets a fresh local folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="shelfwise-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
