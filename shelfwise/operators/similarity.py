@@ -181,14 +181,15 @@ def product_pairs(sets: DataFrame, set_pairs: DataFrame) -> DataFrame:
     return both.select(*cols, "jaccard")
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of an undirected graph with the smallest node id in its component.
 
     ``edges`` has string columns ``a`` and ``b``. Each round takes, per node,
     the smallest label among itself and its neighbours, then jumps every
     label to its own label (pointer jumping), so chains collapse in a
-    logarithmic number of rounds. Each round is checkpointed; the loop stops
-    when no label changes. Returns ``node`` and ``component``.
+    logarithmic number of rounds. Labels only ever decrease, so the loop
+    ends; it runs until no label changes, with no round limit. Each round
+    is checkpointed. Returns ``node`` and ``component``.
     """
     both = edges.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
         edges.select(F.col("b").alias("src"), F.col("a").alias("dst"))
@@ -196,7 +197,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = both.groupBy("src").agg(F.least(F.min("dst"), F.first("src")).alias("label")).select(
         F.col("src").alias("node"), "label"
     ).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         spread = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy("dst").agg(
             F.min("label").alias("nl")
         ).select(F.col("dst").alias("node"), "nl")
@@ -211,8 +212,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
         ).limit(1).count()
         labels = jumped
         if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+            return labels.select("node", F.col("label").alias("component"))
 
 
 def minhash_bucket_probability(j: float, bands: int, rows: int) -> float:
