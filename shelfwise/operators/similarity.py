@@ -145,7 +145,8 @@ def minhash_set_pairs(nodes: DataFrame, threshold: float, bands: int = 32, rows:
             F.struct(F.lit(b).alias("band"), F.xxhash64(F.slice("sig", b * rows + 1, rows)).alias("bucket"))
             for b in range(bands)
         ])).alias("_k"),
-    ).select("set_id", F.col("_k.band").alias("band"), F.col("_k.bucket").alias("bucket"))
+    ).select("set_id", F.col("_k.band").alias("band"), F.col("_k.bucket").alias("bucket")).checkpoint()
+    # Checkpointed so that both sides of the band join read one computation of the signatures.
     left = keyed.select("band", "bucket", F.col("set_id").alias("a"))
     right = keyed.select("band", "bucket", F.col("set_id").alias("b"))
     cands = left.join(right, ["band", "bucket"]).where(F.col("a") < F.col("b")).select("a", "b").distinct()
