@@ -107,7 +107,8 @@ def similar_set_pairs(nodes: DataFrame, threshold: float, shared: int = 2) -> Da
         ))
     keyed = prefixes.select("set_id", "size", F.explode(F.array_distinct(sigs)).alias("sig")).where(
         F.size("sig") == shared
-    )
+    ).checkpoint()
+    # Checkpointed so that both sides of the signature join read one computation of the prefixes.
     left = keyed.select("sig", F.col("set_id").alias("a"), F.col("size").alias("sa"))
     right = keyed.select("sig", F.col("set_id").alias("b"), F.col("size").alias("sb"))
     cands = left.join(right, "sig").where(
