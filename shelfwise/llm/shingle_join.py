@@ -41,6 +41,7 @@ from pyspark.sql import functions as F
 from ..catalog import Tables
 from ..operators.similarity import connected_components
 from ..session import fresh_work_dir
+from .word_columns import row_key
 from .words import SLICE_ROWS, doc_ranges, group_sums, hash_strings, mix, split_words, text_slices
 
 HASH_BITS = 46
@@ -51,9 +52,9 @@ COMMON = 255
 MATRIX_COLUMNS = 4096
 
 SEGMENTS = ("fragment int, keys binary, sizes binary, counts binary, low binary, high binary, "
-            "doc_ids array<bigint>, set_ids array<bigint>, n_shingles array<bigint>")
+            "doc_ids array<bigint>, row_keys array<bigint>, set_ids array<bigint>, n_shingles array<bigint>")
 SHARED = ("bucket int, keys binary, sizes binary, counts binary, hashes binary, holders binary, "
-          "doc_ids array<bigint>, set_ids array<bigint>, n_shingles array<bigint>")
+          "doc_ids array<bigint>, row_keys array<bigint>, set_ids array<bigint>, n_shingles array<bigint>")
 SURVIVORS = "set_id bigint, size bigint, hashes binary, prefix array<bigint>"
 LINKS = "a bigint, b bigint, links bigint"
 
@@ -105,19 +106,19 @@ def _cut_into_fragments(n: int, fragment_bits: int):
                         low = part & np.uint64((1 << rest) - 1)
                         rows.append((f, ids[own].tobytes(), sizes[own].astype(np.int32).tobytes(),
                                      held[own].astype(np.int32).tobytes(), low.astype(np.uint32).tobytes(),
-                                     (low >> np.uint64(32)).astype(np.uint8).tobytes(), None, None, None))
+                                     (low >> np.uint64(32)).astype(np.uint8).tobytes(), None, None, None, None))
                 home = int(ids.view(np.uint64)[0] >> np.uint64(64 - fragment_bits)) if fragment_bits else 0
                 rows.append((home, None, None, None, None, None, piece.column("doc_id").to_pylist(),
-                             ids.tolist(), sizes.tolist()))
+                             piece.column("row_key").to_pylist(), ids.tolist(), sizes.tolist()))
                 yield _rows(rows, SEGMENT_TYPES)
     return run
 
 
 _LIST = pa.list_(pa.int64())
 SEGMENT_TYPES = {"fragment": pa.int32(), "keys": pa.binary(), "sizes": pa.binary(), "counts": pa.binary(),
-                 "low": pa.binary(), "high": pa.binary(), "doc_ids": _LIST, "set_ids": _LIST, "n_shingles": _LIST}
+                 "low": pa.binary(), "high": pa.binary(), "doc_ids": _LIST, "row_keys": _LIST, "set_ids": _LIST, "n_shingles": _LIST}
 SHARED_TYPES = {"bucket": pa.int32(), "keys": pa.binary(), "sizes": pa.binary(), "counts": pa.binary(),
-                "hashes": pa.binary(), "holders": pa.binary(), "doc_ids": _LIST, "set_ids": _LIST,
+                "hashes": pa.binary(), "holders": pa.binary(), "doc_ids": _LIST, "row_keys": _LIST, "set_ids": _LIST,
                 "n_shingles": _LIST}
 
 
@@ -139,8 +140,8 @@ def _count_holders(fragment_bits: int, bucket_count: int):
         for batch in batches:
             for r in batch.to_pylist():
                 if r["keys"] is None:
-                    yield _rows([(0, None, None, None, None, None, r["doc_ids"], r["set_ids"], r["n_shingles"])],
-                                SHARED_TYPES)
+                    yield _rows([(0, None, None, None, None, None, r["doc_ids"], r["row_keys"], r["set_ids"],
+                                  r["n_shingles"])], SHARED_TYPES)
                 else:
                     packed.append(r)
         if not packed:
@@ -174,7 +175,7 @@ def _count_holders(fragment_bits: int, bucket_count: int):
             if cuts[b] < cuts[b + 1]:
                 own, held = np.unique(owner[part], return_counts=True)
                 rows.append((b, keys[own].tobytes(), sizes[own].tobytes(), held.astype(np.int32).tobytes(),
-                             hashes[part].tobytes(), common[part].tobytes(), None, None, None))
+                             hashes[part].tobytes(), common[part].tobytes(), None, None, None, None))
         yield _rows(rows, SHARED_TYPES)
     return run
 
@@ -274,8 +275,9 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block_sets:
     ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. Returns
     one row per input row: ``doc_id``, ``n_shingles`` (size of its set),
     ``component_id`` (smallest doc_id reachable over links, its own included),
-    ``set_id`` (equal for identical sets) and ``n_links`` (number of different
-    sets that its set links with). Repeated rows are copies of each other. A
+    ``set_id`` (equal for identical sets), ``n_links`` (number of different sets that
+    its set links with), ``row_key`` (a hash of the row) and ``group`` (equal within a
+    component, null for an empty set). Repeated rows are copies of each other. A
     null doc_id never names a component unless no member has an id. An empty
     table gives an empty result.
     """
@@ -283,15 +285,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block_sets:
     work = fresh_work_dir(spark, "shingle-join")
     bits = _fragment_bits(spark)
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    segments = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text")) \
+    segments = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                           row_key(docs).alias("row_key")) \
         .mapInArrow(_cut_into_fragments(n, bits), SEGMENTS)
     segments.repartitionById(1 << bits, F.col("fragment")).mapInArrow(_count_holders(bits, buckets), SHARED) \
         .write.parquet(f"{work}/shared")
     shared = spark.read.schema(SHARED).parquet(f"{work}/shared")
-    members = shared.where("keys is null").select(F.explode(F.arrays_zip("doc_ids", "set_ids", "n_shingles")).alias("m")) \
-        .select(F.col("m.doc_ids").alias("doc_id"), F.col("m.set_ids").alias("set_id"),
+    members = shared.where("keys is null").select(F.explode(F.arrays_zip("doc_ids", "row_keys", "set_ids", "n_shingles")).alias("m")) \
+        .select(F.col("m.doc_ids").alias("doc_id"), F.col("m.row_keys").alias("row_key"), F.col("m.set_ids").alias("set_id"),
                 F.col("m.n_shingles").alias("n_shingles"))
-    shared.where("keys is not null").drop("doc_ids", "set_ids", "n_shingles") \
+    shared.where("keys is not null").drop("doc_ids", "row_keys", "set_ids", "n_shingles") \
         .repartitionById(buckets, F.col("bucket")).mapInArrow(_select_survivors(percent), SURVIVORS) \
         .write.parquet(f"{work}/survivors")
     survivors = spark.read.schema(SURVIVORS).parquet(f"{work}/survivors")
@@ -318,13 +321,27 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, block_sets:
         .join(groups.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("component", F.coalesce("component", "set_id")).join(degrees, "set_id", "left")
     lowest = sets.groupBy("component").agg(F.min("lowest").alias("component_id"))
-    labelled = sets.join(lowest, "component").select("set_id", "component_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    labelled = sets.join(lowest, "component").select("set_id", "component_id", F.col("component").alias("group"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return members.join(labelled, "set_id", "left").select(
         "doc_id", "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
-        "set_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        "set_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "row_key", "group")
+
+
+def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``docs``, with all its columns, reduced to one document of each group of near duplicates.
+
+    The document with the smallest doc_id stays. Documents without words have no
+    group and stay, except that equal rows count as one.
+    """
+    found = near_duplicates(docs, n, percent)
+    group = F.when(F.col("n_shingles") > 0, F.struct(F.lit(0).alias("kind"), F.col("group").alias("id"))).otherwise(
+        F.struct(F.lit(1).alias("kind"), F.col("row_key").alias("id")))
+    kept = found.groupBy(group).agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("__kept"))
+    return docs.withColumn("__kept", row_key(docs)).join(kept.select("__kept"), "__kept", "left_semi") \
+        .dropDuplicates(["__kept"]).select(*docs.columns)
 
 
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of ``documents`` whose 4-word shingle sets overlap by at least 85 percent."""
-    return near_duplicates(Tables(spark, tables_dir).documents, n=4, percent=85)
+    return near_duplicates(Tables(spark, tables_dir).documents, n=4, percent=85).drop("row_key", "group")

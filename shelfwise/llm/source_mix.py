@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..session import fresh_work_dir
+from .word_columns import row_key
 
 #: Random offsets are multiples of this, so that sums with whole expected copies stay exact.
 OFFSET_STEPS = 1 << 20
@@ -63,17 +64,17 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, most_copies: int = 3,
 
     ``docs`` needs ``doc_id``, ``text`` and ``source``. ``weights`` maps the list
     of sources (null included) to a weight each; sources are a list that fits the
-    driver. Returns one row per document: ``doc_id``, ``text_hash`` (xxhash64 of the
-    text), ``source``, ``size`` (words), ``source_size``, ``target`` (its source's
+    driver. Returns one row per document: ``doc_id``, ``row_key`` (a hash of the
+    row), ``source``, ``size`` (words), ``source_size``, ``target`` (its source's
     words in the mix) and ``copies``. Documents without words have size 0 and are
     ranked with the others. Repeated rows are sampled one by one. Further columns
     of ``docs`` are ignored. The result depends on the rows and the seed alone.
     """
     spark = docs.sparkSession
     work = fresh_work_dir(spark, "source-mix")
-    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", F.xxhash64("text").alias("text_hash"),
+    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", row_key(docs).alias("row_key"),
                         word_count(F.col("text")).alias("size"))
-    order = ["source", "size", "doc_id", "text_hash"]
+    order = ["source", "size", "doc_id", "row_key"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sized.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
         .withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()) \
@@ -110,7 +111,15 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, most_copies: int = 3,
         for i in range(OFFSETS)))).getField("offset").alias("offset"))
     offsets = spark.createDataFrame(best.collect(), best.schema)
     return ranked.join(offsets, F.col("source").eqNullSafe(F.col("best_source"))).select(
-        "doc_id", "text_hash", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
+        "doc_id", "row_key", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
+
+
+def take_mix(docs: DataFrame) -> DataFrame:
+    """The mixed corpus: ``docs``, with all its columns, each document as often as the mix takes it."""
+    copies = mix_sources(docs).groupBy(F.col("row_key").alias("__row")).agg(F.sum("copies").cast("int").alias("__copies")) \
+        .where("__copies > 0")
+    return docs.withColumn("__row", row_key(docs)).dropDuplicates(["__row"]).join(copies, "__row") \
+        .withColumn("__copy", F.explode(F.sequence(F.lit(1), "__copies"))).select(*docs.columns)
 
 
 def source_mix_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -165,14 +165,17 @@ def fit_non_negative(toxic: list[list[int]], unlabelled: list[list[int]], n_feat
     return weights
 
 
+def _scores(piece: pa.RecordBatch, chosen: dict[str, np.ndarray], weights: np.ndarray) -> np.ndarray:
+    doc, at = _selected_of_piece(piece, chosen)
+    value = np.bincount(doc, weights[at], piece.num_rows) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(value, -40, 40)))
+
+
 def _score(model, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    chosen, weights = model.value
     for batch in batches:
         for piece in text_slices(batch):
-            doc, at = _selected_of_piece(piece, chosen)
-            value = np.bincount(doc, weights[at], piece.num_rows) + weights[-1]
-            score = pa.array(1 / (1 + np.exp(-np.clip(value, -40, 40))))
-            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), score], names=["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(_scores(piece, *model.value))],
+                                             names=["doc_id", "score"])
 
 
 def train(docs: DataFrame, labels: DataFrame, learn: Column, max_toxic: int = MAX_TOXIC,
@@ -228,6 +231,18 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, learn: Column) -> DataFra
         .mapInArrow(partial(_score, model), "doc_id bigint, score double")
 
 
+def _keep_clean(model, threshold: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for piece in text_slices(batch):
+            yield piece.filter(pa.array(_scores(piece, *model.value) < threshold))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.7) -> DataFrame:
+    """``docs``, with all its columns, without the texts that score at least ``threshold``; learns from all labels."""
+    model = docs.sparkSession.sparkContext.broadcast(train(docs, labels, F.lit(True)))
+    return docs.mapInArrow(partial(_keep_clean, model, threshold), docs.schema)
+
+
 def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score ``documents``; every third (by hash of its id) is held out from learning."""
     t = Tables(spark, tables_dir)
