@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..session import fresh_work_dir
-from .word_columns import row_key
+from .word_columns import count_between, row_key
 
 #: Random offsets are multiples of this, so that sums with whole expected copies stay exact.
 OFFSET_STEPS = 1 << 20

@@ -18,6 +18,7 @@ written and read by Spark's committed writers on any storage.
 
 from __future__ import annotations
 
+import gc
 import os
 import zlib
 from collections.abc import Iterator
@@ -49,7 +50,7 @@ PLAIN = "^[a-z\u00df-\u00f6\u00f8-\u00ff]+$"
 LATIN = "^[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words whose ids a Python worker keeps between tasks.
-KEPT_WORDS = 300_000
+KEPT_WORDS = 600_000
 _kept: dict[int, dict[str, list[int]]] = {}
 
 
@@ -119,6 +120,7 @@ class WordEncoder:
     def _ids_of(self, distinct: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         values, kept = distinct.to_pylist(), self.kept
         found = [kept.get(w) for w in values]
+        gc.disable()  # hundreds of thousands of small lists, none of them garbage
         plain = pc.match_substring_regex(distinct, PLAIN).to_numpy(zero_copy_only=False)
         new = [i for i, ids in enumerate(found) if ids is None]
         for i in new:
@@ -129,6 +131,7 @@ class WordEncoder:
             found[i] = ids
         if len(kept) < KEPT_WORDS:
             kept.update((values[i], found[i]) for i in new[:KEPT_WORDS - len(kept)])
+        gc.enable()
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         return sizes, np.fromiter(chain.from_iterable(found), np.int64, int(sizes.sum()))
 

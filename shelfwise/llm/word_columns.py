@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: ASCII characters other than digits and small letters.
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
-#: A word before lower-casing: anything but the separators; capital letters belong to it.
-WORD = "[^\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
+#: The same before lower-casing, when capital letters are parts of words too.
+SEPARATORS_ANY_CASE = "[\\x00-\\x2F\\x3A-\\x40\\x5B-\\x60\\x7B-\\x7F]+"
 #: Lookups of at most this many rows of numbers are sent to every task.
 BROADCAST_ROWS = 200_000
 
@@ -25,8 +25,15 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(ascii_lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
+def count_between(text: Column, separators: str) -> Column:
+    """Number of pieces between separators; splitting is several times faster than counting matches."""
+    pieces = F.split(F.coalesce(text, F.lit("")), separators)
+    return F.size(F.array_remove(pieces, "")).cast("bigint")
+
+
 def n_words(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("bigint")
+    """How many words ``words`` finds."""
+    return count_between(text, SEPARATORS_ANY_CASE)
 
 
 def broadcast_if_bounded(lookup: DataFrame) -> DataFrame:
