@@ -30,7 +30,7 @@ from .words import hash_strings, mix, split_words, text_slices
 
 RARE = 200_000
 LENGTHS = (5, 4, 3, 2, 1)
-#: Count that stands for an entry which a language lacks but another has.
+#: Count, in the language with most text, that stands for an entry which a language lacks but another has.
 ABSENT = 0.05
 NO_LANGUAGE = "und"
 LETTERS = r"^[^\p{L}]+|[^\p{L}]+$"
@@ -102,9 +102,11 @@ def _frequencies(entries: DataFrame, n_languages: int) -> dict[int, tuple[np.nda
     out = {}
     for length, rows in kept.groupby("length"):
         found, at = np.unique(rows["entry"].to_numpy(np.int64).view(np.uint64), return_inverse=True)
-        counts = np.full((len(found), n_languages), ABSENT)
-        counts[at, rows["language"].to_numpy()] = rows["n"].to_numpy()
-        out[int(length)] = found, np.log10(counts / np.array([total.get((length, i), 1) for i in range(n_languages)]))
+        sizes = np.array([total.get((length, i), 1) for i in range(n_languages)])
+        shares = np.full((len(found), n_languages), ABSENT / sizes.max())
+        language = rows["language"].to_numpy()
+        shares[at, language] = rows["n"].to_numpy() / sizes[language]
+        out[int(length)] = found, np.log10(shares)
     return out
 
 

@@ -50,7 +50,7 @@ PLAIN = "^[a-z\u00df-\u00f6\u00f8-\u00ff]+$"
 LATIN = "^[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words whose ids a Python worker keeps between tasks.
-KEPT_WORDS = 600_000
+KEPT_WORDS = 350_000
 _kept: dict[int, dict[str, list[int]]] = {}
 
 

@@ -146,7 +146,7 @@ def fit_non_negative(toxic: list[list[int]], unlabelled: list[list[int]], n_feat
     goes up its gradient instead, which undoes overfitting to the examples.
     """
     rows = toxic + unlabelled
-    counts = np.array([len(r) for r in rows])
+    counts = np.array([len(r) for r in rows], np.int64)
     owner, feature = np.repeat(np.arange(len(rows)), counts), np.array([f for r in rows for f in r], np.int64)
     positive = np.arange(len(rows)) < len(toxic)
     to_toxic, to_rest = prior / max(len(toxic), 1), 1 / max(len(unlabelled), 1)
