@@ -141,11 +141,16 @@ def _row(table: str, check: Check, row_count: Column, unexpected: Column, observ
     )
 
 
+#: Checks of the schema read no rows, so they never count unexpected ones.
+SCHEMA_CHECKS = ("column_exists", "column_type")
+
+
 def _aggregate_row(df: DataFrame, table: str, check: Check, n: Column) -> Column:
     """Report row of one check, as an expression over the suite's single ``agg``."""
     none = F.lit(None)
     if _missing(df, check):
-        return _row(table, check, n, none, F.lit("missing column"), F.lit(False))
+        unexpected = F.lit(0) if check.kind in SCHEMA_CHECKS else none
+        return _row(table, check, n, unexpected, F.lit("missing column"), F.lit(False))
     if check.kind in ROW_LEVEL:
         bad = F.count_if(failing_condition(check))
         return _row(table, check, n, bad, none, bad == 0)

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import checkpoint_root
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
     T.StructField("value", T.StringType()),
@@ -62,6 +64,9 @@ def heavy_hitters(df: DataFrame, column: str, support: float = 0.01, error: floa
         _summarize(column, counters), SUMMARY_SCHEMA
     )
     merged = summaries.groupBy("kind", "value", "is_null").agg(F.sum("count").alias("count"))
+    # Stored once: the items and their total come from a single pass over the rows.
+    checkpoint_root(df.sparkSession)
+    merged = merged.checkpoint()
     # The total is a single row: joining it to the merged items is a scalar lookup.
     total = merged.where(F.col("kind") == "total").select(F.col("count").alias("_total"))
     items = merged.where((F.col("kind") == "item") & (F.col("count") > 0))

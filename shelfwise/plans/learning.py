@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, Normalizer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import HashingTF, IDF, Normalizer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -53,11 +53,10 @@ def price_regression(cosmetics_feed: DataFrame, reg_param: float = 0.05) -> Data
                          F.exp("prediction").alias("predicted"))
 
 
-def sensitive_classifier(cosmetics_feed: DataFrame, reg_param: float = 0.02, min_df: int = 5) -> DataFrame:
+def sensitive_classifier(cosmetics_feed: DataFrame, reg_param: float = 0.02) -> DataFrame:
     """Fit P(sensitive = 1 | ingredients) on training rows; score the held-out rows.
 
-    Tokens seen in fewer than ``min_df`` training rows are dropped (a
-    distributed vocabulary count), and an L1 penalty keeps the few tokens
+    All tokens take part, hashed to 262,144 columns; an L1 penalty keeps the few
     that carry the signal, such as fragrances against soothing extracts.
     """
     rows = _with_features(
@@ -65,7 +64,7 @@ def sensitive_classifier(cosmetics_feed: DataFrame, reg_param: float = 0.02, min
                              & F.col("name").isNotNull())
     ).withColumn("label", F.col("sensitive").cast("double")).withColumn("_test", is_test_row())
     model = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_df, binary=True),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=1 << 18, binary=True),
         LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, elasticNetParam=1.0,
                            maxIter=100),
     ]).fit(rows.where(~F.col("_test")))
@@ -73,27 +72,28 @@ def sensitive_classifier(cosmetics_feed: DataFrame, reg_param: float = 0.02, min
     return scored.select("name", "brand", "sensitive", vector_to_array("probability")[1].alias("score"))
 
 
-def product_segments(mart: DataFrame, k: int = 8, seed: int = 7, vocab_size: int = 1024) -> DataFrame:
+def product_segments(mart: DataFrame, k: int = 8, seed: int = 7, width: int = 1024) -> DataFrame:
     """Cluster products (distinct catalog, brand and name) by ingredient profile and price.
 
-    A product's profile is the TF-IDF of its distinct tokens over the
-    ``vocab_size`` most frequent ingredients (k-means centres are dense, so
-    the profile width is kept small), L2-normalized, next to its
-    standardized log mean price; k-means assigns each product a segment.
+    A product's profile is the TF-IDF of all its distinct tokens, hashed to
+    ``width`` columns (k-means centres are dense) and L2-normalized, next to its
+    standardized log mean price. A product without a positive price stands at
+    the usual price. Every product gets a segment.
     Returns the product key, mean price, token count and segment.
     """
+    key = ["source", "brand", "product_name"]
     tok = insights.with_tokens(mart)
-    products = tok.select("source", "brand", "product_name", "price", F.explode("tokens").alias("token")).groupBy(
-        "source", "brand", "product_name"
-    ).agg(
-        F.collect_set("token").alias("tokens"), F.avg(F.col("price").cast("double")).alias("mean_price")
-    ).where(F.col("mean_price") > 0)
-    products = products.withColumn("log_price", F.array(F.log("mean_price")))
+    # Prices are averaged over a product's rows, not over its tokens.
+    products = tok.groupBy(*key).agg(
+        F.array_distinct(F.flatten(F.collect_set("tokens"))).alias("tokens"),
+        F.avg(F.when(F.col("price") > 0, F.col("price").cast("double"))).alias("mean_price"))
+    usual = products.agg(F.avg(F.log("mean_price"))).first()[0] or 0.0
+    products = products.withColumn("log_price", F.array(F.coalesce(F.log("mean_price"), F.lit(usual))))
     # Several estimators pass over the products; a checkpoint in the shared
     # folder keeps them from recomputing the mart and cuts the lineage.
     products = products.withColumn("log_price_vec", array_to_vector("log_price")).checkpoint()
     pipeline = Pipeline(stages=[
-        CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab_size, minDF=2, binary=True),
+        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=width, binary=True),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="profile", p=2.0),
         StandardScaler(inputCol="log_price_vec", outputCol="price_scaled", withMean=True, withStd=True),

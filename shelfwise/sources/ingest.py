@@ -16,6 +16,7 @@ keeps the old table just as the inference path does.
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial, reduce
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -134,12 +135,18 @@ def load_reference_rows(layer: RawLayer, rows: DataFrame, loaded_at: dt.datetime
 
 def run_ingestion(layer: RawLayer, landing_dir: str, catalog: list[SourceSpec], loaded_at: dt.datetime,
                   reference_rows: DataFrame | None = None) -> IngestionResult:
-    """Load every source of the catalog, then append one audit row per attempt."""
-    attempts = [load_source(layer, landing_dir, s, loaded_at) for s in catalog]
+    """Load every source of the catalog; each one's audit row is appended as soon as it ends.
+
+    A run that is stopped midway leaves the finished sources in the log.
+    """
+    loads = [partial(load_source, layer, landing_dir, s, loaded_at) for s in catalog]
     if reference_rows is not None:
-        attempts.append(load_reference_rows(layer, reference_rows, loaded_at))
-    written = append_attempts(layer.spark, layer.log_path, attempts)
-    return IngestionResult(attempts, written.drop("id", "loaded_at"))
+        loads.append(partial(load_reference_rows, layer, reference_rows, loaded_at))
+    attempts, written = [], []
+    for load in loads:
+        attempts.append(load())
+        written.append(append_attempts(layer.spark, layer.log_path, attempts[-1:]))
+    return IngestionResult(attempts, reduce(DataFrame.unionByName, written).drop("id", "loaded_at"))
 
 
 def wait_until_visible(layer: RawLayer, tables: list[str], timeout_s: float = 60.0, poll_s: float = 0.5) -> None:
