@@ -37,6 +37,8 @@ from .words import doc_ranges, plain_strings, split_words, text_slices
 
 MIN_PAIRS = 512
 END_ID = 1
+#: Text that goes into a block.
+BLOCK_BYTES = 12 << 20
 BLOCKS = ("shard int, block int, total bigint, symbols int, first_new bigint, doc_ids array<bigint>, n_tokens binary, "
           "starts binary, sequence binary, left binary, right binary, lengths binary")
 DIGESTS = "shard int, block int, place int, doc_id bigint, inside bigint, n_tokens bigint, ids_crc32 bigint"
@@ -259,7 +261,7 @@ def _encode_partition(tokenizer_json, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, number = None, 0
         for batch in batches:
-            for piece in text_slices(batch):
+            for piece in text_slices(batch, BLOCK_BYTES):
                 encoder = encoder or WordEncoder(tokenizer_json.value)
                 counts, ids = encoder.encode(piece.column("text"))
                 ids = np.insert(ids, np.cumsum(counts), end_id)

@@ -77,7 +77,7 @@ def text_features(words: Words, features: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for piece in text_slices(batch):
+        for piece in text_slices(batch, 2 << 20):
             words = split_words(piece.column("text"))
             doc, feature = text_features(words, word_features(words.distinct))
             toxic = piece.column("toxic").to_numpy(zero_copy_only=False).astype(bool)

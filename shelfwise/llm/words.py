@@ -15,23 +15,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 6 << 20
 SLICE_ROWS = 1 << 14
 
 
-def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut a record batch so that each piece holds about SLICE_BYTES of text and at most SLICE_ROWS rows.
+def text_slices(batch: pa.RecordBatch, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut a record batch so that each piece holds about ``size`` bytes of its column ``text`` and at most SLICE_ROWS rows.
 
-    A text longer than SLICE_BYTES is a piece of its own; no text is ever cut.
+    A longer text is a piece of its own; no text is ever cut. Memory that Arrow
+    kept from one piece is given back before the next.
     """
-    lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
     ends = np.cumsum(lengths, dtype=np.int64)
     start = 0
     while start < batch.num_rows:
         before = ends[start - 1] if start else 0
-        stop = int(np.searchsorted(ends, before + SLICE_BYTES, side="right"))
+        stop = int(np.searchsorted(ends, before + size, side="right"))
         stop = min(max(stop, start + 1), start + SLICE_ROWS)
         yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
