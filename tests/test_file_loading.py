@@ -20,6 +20,7 @@ def test_surplus_fields_are_found_anywhere(spark, tmp_path, line):
     path = tmp_path / "long.csv"
     path.write_text(f'a,b\n1,2\n{line}\n5\n"6,7",8\n')
     assert scan_csv(spark, str(path)).frame is None
+    assert read_csv_skip_bad_lines(spark, str(path)).count() == 3
     kept = {tuple(r) for r in read_csv_skip_bad_lines(spark, str(path)).collect()}
     assert kept == {("1", "2"), ("5", None), ("6,7", "8")}
 
