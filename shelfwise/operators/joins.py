@@ -1,59 +1,49 @@
 """Lookup joins: brand patterns by substring, labels by case-insensitive key.
 
-Both lookups are small in practice, so the default plan ships them to every
-task (no shuffle of the catalog). The size is checked first; above the limit
-the substring join switches to an n-gram equi-join on distinct names, and the
-label join to a shuffled hash join.
+All of them are equi-joins, so Spark picks the join type from the sizes of both
+sides: a small lookup is sent to every task, a large one is shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sizing import DEFAULT_BROADCAST_ROWS, fits_broadcast
-
 UNKNOWN_BRAND = "unknown"
 
-# Length of the character n-grams that index patterns in the large-lookup plan.
-GRAM = 3
+#: A pattern is looked up by its first characters, at most this many.
+KEY_CHARS = 3
+#: Texts with the same piece are spread over this many join keys, so a common one does not load one task.
+SPREAD = 16
+
+
+def _pieces(text: Column) -> Column:
+    """Distinct pieces of a text that can be the key of a pattern; the empty piece is among them."""
+    starts = F.sequence(F.lit(1), F.greatest(F.char_length(text), F.lit(1)))
 
+    def of_length(n: int) -> Column:
+        return F.transform(starts, lambda i: F.substring(text, i, n))
 
-def _grams(text_col: str) -> F.Column:
-    """Distinct character n-grams of a text; empty when it is shorter than GRAM."""
-    n = F.char_length(F.col(text_col))
-    seq = F.when(n >= GRAM, F.sequence(F.lit(1), n - GRAM + 1)).otherwise(F.array().cast("array<int>"))
-    return F.array_distinct(F.transform(seq, lambda i: F.substring(F.col(text_col), i, GRAM)))
+    return F.array_distinct(F.flatten(F.array(*map(of_length, range(KEY_CHARS + 1)))))
 
 
-def substring_pairs(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, force_index: bool = False) -> DataFrame:
+def substring_pairs(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
     """Inner pairs of (text row, pattern row) where the text contains the pattern.
 
-    ``texts`` should hold distinct texts. With a small pattern table this is a
-    broadcast nested-loop join; otherwise every pattern of at least GRAM
-    characters is keyed by its first n-gram and equi-joined with the n-grams of
-    each text, and ``contains`` confirms the candidates. Shorter patterns, of
-    which there are few possible values, stay on the broadcast path.
+    ``texts`` should hold distinct texts. A pattern's key is its first
+    characters; it meets the texts that hold them, and ``contains`` confirms.
+    An empty pattern is part of every text, a null one of none.
     """
-    if not force_index and fits_broadcast(patterns, max_broadcast_rows):
-        return texts.join(F.broadcast(patterns), F.col(text_col).contains(F.col(pattern_col)), "inner")
-    long_p = patterns.where(F.char_length(pattern_col) >= GRAM).withColumn(
-        "_gram", F.substring(pattern_col, 1, GRAM)
-    )
-    short_p = patterns.where(F.char_length(pattern_col) < GRAM)
-    text_grams = texts.withColumn("_gram", F.explode(_grams(text_col)))
-    long_pairs = (
-        text_grams.join(long_p, "_gram", "inner")
-        .where(F.col(text_col).contains(F.col(pattern_col)))
-        .drop("_gram")
-    )
-    short_pairs = texts.join(F.broadcast(short_p), F.col(text_col).contains(F.col(pattern_col)), "inner")
-    return long_pairs.unionByName(short_pairs)
+    keyed = patterns.withColumn("_piece", F.substring(F.col(pattern_col), 1, KEY_CHARS)) \
+        .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    pieces = texts.where(F.col(text_col).isNotNull()) \
+        .withColumn("_part", F.pmod(F.xxhash64(text_col), F.lit(SPREAD)).cast("int")) \
+        .withColumn("_piece", F.explode(_pieces(F.col(text_col))))
+    return pieces.join(keyed, ["_piece", "_part"]).where(F.col(text_col).contains(F.col(pattern_col))) \
+        .drop("_piece", "_part")
 
 
-def brand_pattern_join(df: DataFrame, patterns: DataFrame, name_col: str = "product_name",
-                       max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS, force_index: bool = False) -> DataFrame:
+def brand_pattern_join(df: DataFrame, patterns: DataFrame, name_col: str = "product_name") -> DataFrame:
     """Left join every row to each pattern contained in its lower-cased name.
 
     Patterns are used exactly as stored (no lower-casing, trimming or word
@@ -65,12 +55,8 @@ def brand_pattern_join(df: DataFrame, patterns: DataFrame, name_col: str = "prod
     lookup = patterns.select(F.col("pattern").alias("_pattern"), F.col("brand").alias("_brand"))
     base = df.drop("brand") if "brand" in df.columns else df
     base = base.withColumn("_lname", F.lower(F.col(name_col)))
-    if not force_index and fits_broadcast(lookup, max_broadcast_rows):
-        joined = base.join(F.broadcast(lookup), F.col("_lname").contains(F.col("_pattern")), "left")
-    else:
-        names = base.select("_lname").where(F.col("_lname").isNotNull()).distinct()
-        pairs = substring_pairs(names, "_lname", lookup, "_pattern", max_broadcast_rows, force_index=True)
-        joined = base.join(pairs, "_lname", "left")
+    pairs = substring_pairs(base.select("_lname").distinct(), "_lname", lookup, "_pattern")
+    joined = base.join(pairs, "_lname", "left")
     return (
         joined.withColumn("pattern", F.col("_pattern"))
         .withColumn("brand", F.coalesce(F.col("_brand"), F.lit(UNKNOWN_BRAND)))
@@ -78,8 +64,7 @@ def brand_pattern_join(df: DataFrame, patterns: DataFrame, name_col: str = "prod
     )
 
 
-def brand_longest_match(df: DataFrame, patterns: DataFrame, name_col: str = "product_name",
-                        max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def brand_longest_match(df: DataFrame, patterns: DataFrame, name_col: str = "product_name") -> DataFrame:
     """Give each row exactly one brand: that of the longest contained pattern.
 
     Among equally long patterns the first in code-point order wins. Matching
@@ -90,8 +75,7 @@ def brand_longest_match(df: DataFrame, patterns: DataFrame, name_col: str = "pro
     lookup = patterns.select(F.col("pattern").alias("_pattern"), F.col("brand").alias("_brand"))
     base = df.drop("brand") if "brand" in df.columns else df
     base = base.withColumn("_lname", F.lower(F.col(name_col)))
-    names = base.select("_lname").where(F.col("_lname").isNotNull()).distinct()
-    pairs = substring_pairs(names, "_lname", lookup, "_pattern", max_broadcast_rows)
+    pairs = substring_pairs(base.select("_lname").distinct(), "_lname", lookup, "_pattern")
     best = pairs.groupBy("_lname").agg(
         F.min(F.struct((-F.char_length("_pattern")).alias("neg_len"), F.col("_pattern").alias("p"),
                        F.col("_brand").alias("b"))).alias("_best")
@@ -105,7 +89,7 @@ def brand_longest_match(df: DataFrame, patterns: DataFrame, name_col: str = "pro
 
 
 def label_mapping_join(df: DataFrame, lookup: DataFrame, type_col: str = "product_type",
-                       dedup_keys: bool = False, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                       dedup_keys: bool = False) -> DataFrame:
     """Left join a label lookup on lower-cased keys and add ``label_mapped``.
 
     Each lookup row whose lower-cased ``raw`` equals the lower-cased type gives
@@ -118,8 +102,6 @@ def label_mapping_join(df: DataFrame, lookup: DataFrame, type_col: str = "produc
     keyed = lookup.select(F.lower("raw").alias("_raw_key"), F.lower("standard").alias("_standard"))
     if dedup_keys:
         keyed = keyed.groupBy("_raw_key").agg(F.min("_standard").alias("_standard"))
-    if fits_broadcast(keyed, max_broadcast_rows):
-        keyed = F.broadcast(keyed)
     joined = df.join(keyed, F.lower(F.col(type_col)) == F.col("_raw_key"), "left")
     return joined.withColumn(
         "label_mapped", F.coalesce(F.col("_standard"), F.lower(F.col(type_col)))

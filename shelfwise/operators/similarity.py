@@ -23,13 +23,11 @@ to the shared checkpoint folder so lineage stays short.
 
 from __future__ import annotations
 
-import math
+import random
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .sizing import broadcast_if_small
-
 KEY = ("source", "brand", "product_name")
 
 
@@ -83,9 +81,7 @@ def similar_set_pairs(nodes: DataFrame, threshold: float, shared: int = 2) -> Da
     df = nodes.select("set_id", F.explode("tokens").alias("token")).groupBy("token").agg(
         F.count(F.lit(1)).alias("df")
     )
-    ranked = nodes.select("set_id", "size", F.explode("tokens").alias("token")).join(
-        broadcast_if_small(df), "token"
-    )
+    ranked = nodes.select("set_id", "size", F.explode("tokens").alias("token")).join(df, "token")
     eps = 1e-9
     prefix_len = F.least(F.col("size"), F.col("size") - F.ceil(F.col("size") * F.lit(threshold) - eps) + shared)
     ordered = ranked.groupBy("set_id", "size").agg(
@@ -119,15 +115,24 @@ def similar_set_pairs(nodes: DataFrame, threshold: float, shared: int = 2) -> Da
     return _verify(cands, nodes, threshold)
 
 
-def _slot_hash(seed: int, slot: int):
-    def h(t: Column) -> Column:
-        return F.xxhash64(F.lit(seed), F.lit(slot), t)
-    return h
+PRIME = (1 << 31) - 1
 
 
 def minhash_signature(tokens: Column, n_hashes: int, seed: int) -> Column:
-    """``n_hashes`` MinHash values of a token array (one seeded 64-bit hash per slot)."""
-    return F.array(*[F.array_min(F.transform(tokens, _slot_hash(seed, i))) for i in range(n_hashes)])
+    """``n_hashes`` MinHash values of a token array.
+
+    Each token is hashed once; the values follow from it as ``(a * hash + b) mod PRIME``.
+    """
+    draw = random.Random(seed)
+    factors = [(draw.randrange(1, PRIME), draw.randrange(PRIME)) for _ in range(n_hashes)]
+
+    def signature(hashes: Column) -> Column:
+        return F.array(*[F.array_min(F.transform(hashes, lambda h: (h * F.lit(a).cast("bigint") + F.lit(b)) % F.lit(PRIME)))
+                         for a, b in factors])
+
+    hashed = F.transform(tokens, lambda t: F.pmod(F.xxhash64(F.lit(seed), t), F.lit(PRIME).cast("bigint")))
+    # As the variable of an outer lambda, the hashes are computed once and not for every value.
+    return F.get(F.transform(F.array(hashed), signature), F.lit(0))
 
 
 def minhash_set_pairs(nodes: DataFrame, threshold: float, bands: int = 32, rows: int = 8,
@@ -215,11 +220,3 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = jumped
         if changed == 0:
             return labels.select("node", F.col("label").alias("component"))
-
-
-def minhash_bucket_probability(j: float, bands: int, rows: int) -> float:
-    return 1.0 - (1.0 - j ** rows) ** bands
-
-
-def prefix_length(size: int, threshold: float) -> int:
-    return size - int(math.ceil(size * threshold - 1e-9)) + 1

@@ -77,10 +77,12 @@ def mart_quality_report(products: DataFrame, sales: DataFrame) -> DataFrame:
     return a.unionByName(b).select(*REPORT_COLUMNS)
 
 
-def build_failed(report: DataFrame) -> bool:
-    """True when an ``error``-severity check failed (one small aggregate)."""
-    row = report.agg(F.count_if((F.col("severity") == q.ERROR) & ~F.col("success")).alias("n")).first()
-    return bool(row["n"])
+def build_status(report: DataFrame) -> DataFrame:
+    """One row: failed tests by severity, and whether they fail the build (only those of severity error do)."""
+    def failures(severity: str) -> F.Column:
+        return F.count_if((F.col("severity") == severity) & ~F.col("success"))
+    return report.agg(failures(q.ERROR).alias("errors"), failures(q.WARN).alias("warnings"),
+                      (failures(q.ERROR) > 0).alias("failed"))
 
 
 def publish_report(report: DataFrame, path: str) -> DataFrame:

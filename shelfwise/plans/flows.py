@@ -9,6 +9,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..sources import ingest
 from ..sources.store import current_version_path, read_table, replace_table
@@ -33,7 +34,10 @@ def ingest_and_validate(spark: SparkSession, root: str, landing_dir: str, catalo
     layer = ingest.RawLayer(spark, root)
     result = ingest.run_ingestion(layer, landing_dir, catalog, loaded_at, reference_rows)
     ingest.wait_until_visible(layer, result.loaded_tables)
-    raw = {t: layer.read(t) for t in RAW_FEEDS}
+    layers.follow_loads(layer, result.loaded_tables)
+    # A feed that was never loaded has no columns, so its checks are reported as failed.
+    absent = spark.createDataFrame([], T.StructType([]))
+    raw = {t: layer.read(t) if layer.exists(t) else absent for t in RAW_FEEDS}
     report = publish(checks.raw_quality_report(raw["cosmetics_feed"], raw["skincare_feed"], raw["sales_feed"], as_of),
                      root, "raw_quality_report")
     if raise_on_failure:
@@ -47,7 +51,8 @@ def full_refresh(spark: SparkSession, root: str, landing_dir: str, catalog, load
     """Load, check raw tables, build both marts over the fresh raw tables, test the marts.
 
     A FAILED load stops the flow before the build (only raw rows are
-    reported); failing checks never stop it.
+    reported); failing checks never stop it. ``reports/build_status`` says whether
+    the build counts as failed, which only failed tests of severity error bring about.
     """
     raw_report, result = ingest_and_validate(spark, root, landing_dir, catalog, loaded_at, reference_rows, as_of,
                                              raise_on_failure=False)
@@ -61,4 +66,5 @@ def full_refresh(spark: SparkSession, root: str, landing_dir: str, catalog, load
     products = layers.build_product_layers(spark, root, raw_paths, extras, lookups)
     sales = layers.build_sales_layers(spark, root, raw_paths, extras)
     mart_report = publish(checks.mart_quality_report(products, sales), root, "mart_quality_report")
+    publish(checks.build_status(mart_report), root, "build_status")
     return rows.unionByName(mart_report.select(F.lit("mart").alias("stage"), *mart_report.columns))

@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..functions.text import ingredient_tokens, leading_word
-from ..operators.joins import UNKNOWN_BRAND, brand_pattern_join
+from ..operators.joins import UNKNOWN_BRAND, brand_pattern_join, substring_pairs
 from ..operators.ranking import top_k_per_group
-from ..operators.sizing import broadcast_if_small
 from . import models
 
 POSITION_COLUMNS = (
@@ -140,17 +139,23 @@ def ingredient_frequency(mart: DataFrame) -> DataFrame:
 
 
 def risk_ingredient_exposure(mart: DataFrame, risk: DataFrame) -> DataFrame:
-    """Per source and risk ingredient: mart rows with a token containing it, and their share."""
-    tok = with_tokens(mart).select("source", "tokens")
+    """Per source and risk ingredient: mart rows with a token containing it, and their share.
+
+    The lookup is searched once per different token, and rows with the same tokens count together.
+    """
     lookup = risk.select("ingrediente", "risco", F.lower("ingrediente").alias("_needle"))
-    small = broadcast_if_small(lookup)
-    exposed = tok.join(small, F.exists("tokens", lambda t: F.instr(t, F.col("_needle")) > 0), "inner")
-    counts = exposed.groupBy("source", "ingrediente").agg(F.count(F.lit(1)).alias("n_products"))
+    # Tokens hold no comma, so joined ones name a set of tokens.
+    token_set = F.sha2(F.concat_ws(",", F.array_sort(F.array_distinct("tokens"))), 256)
+    sets = with_tokens(mart).select("source", "tokens", token_set.alias("_set")).groupBy("source", "_set").agg(
+        F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("_rows"))
+    placed = sets.select("source", "_set", "_rows", F.explode("tokens").alias("_token"))
+    matches = substring_pairs(placed.select("_token").distinct(), "_token", lookup.select("_needle").distinct(), "_needle")
+    counts = placed.join(matches, "_token").select("source", "_set", "_rows", "_needle").distinct() \
+        .groupBy("source", "_needle").agg(F.sum("_rows").alias("n_products"))
     rows = mart.groupBy("source").agg(F.count(F.lit(1)).alias("_rows"))
-    # The output grid is every catalog tag against every risk row: both sides are
-    # small, bounded sets (tags from a group-by on the tag, a size-checked lookup).
-    grid = F.broadcast(rows).crossJoin(small.drop("_needle"))
-    return grid.join(counts, ["source", "ingrediente"], "left").select(
+    # The output has every risk row for each catalog tag, of which there are a few.
+    grid = lookup.crossJoin(F.broadcast(rows))
+    return grid.join(counts, ["source", "_needle"], "left").select(
         "source", "ingrediente", "risco",
         F.coalesce(F.col("n_products"), F.lit(0)).cast("bigint").alias("n_products"),
         (F.coalesce(F.col("n_products"), F.lit(0)) / F.col("_rows")).alias("share"),
@@ -165,7 +170,7 @@ def unmapped_labels(mart: DataFrame, cosmetics_labels: DataFrame, skincare_label
         .distinct()
     )
     cond = (mart["source"] == F.col("_src")) & (F.lower(mart["product_type"]) == F.col("_key"))
-    unmapped = mart.join(broadcast_if_small(keys), cond, "left_anti")
+    unmapped = mart.join(keys, cond, "left_anti")
     return unmapped.groupBy("source", "product_type").agg(F.count(F.lit(1)).alias("n_products"))
 
 

@@ -1,8 +1,8 @@
 """Publishing the models into layer namespaces of the session catalog.
 
-``raw`` holds external tables over the stored raw feeds; ``staging`` holds
-views over them (SQL text, so they show later changes of the tables they
-read); ``intermediate`` and ``marts`` hold stored tables, each written once
+``raw`` holds views of the stored raw feeds' files, which are listed anew by
+every query; ``staging`` holds views over them, so they show later changes of
+the tables they read; ``intermediate`` and ``marts`` hold stored tables, each written once
 and read back by the layers above it. Publishing again replaces every
 relation and never appends.
 """
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..session import fresh_work_dir
+from ..sources.ingest import RawLayer
+from ..sources.store import current_version_path
 from . import models
 
 RAW, STAGING, INTERMEDIATE, MARTS = "raw", "staging", "intermediate", "marts"
@@ -56,10 +58,14 @@ def ensure_layers(spark: SparkSession, root: str) -> None:
 
 def register_raw(spark: SparkSession, table: str, path: str) -> str:
     """Point ``raw.<table>`` at stored Parquet files (the files are not copied)."""
-    name = f"{RAW}.{table}"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
-    return name
+    return publish_view(spark, RAW, table, f"SELECT * FROM parquet.`{path}`")
+
+
+def follow_loads(layer: RawLayer, tables: list[str]) -> None:
+    """Point ``raw.<table>`` at the newest version of each loaded table."""
+    ensure_layers(layer.spark, layer.root)
+    for table in tables:
+        register_raw(layer.spark, table, current_version_path(layer.spark, layer.table_path(table)))
 
 
 def publish_view(spark: SparkSession, layer: str, name: str, sql: str) -> str:
@@ -68,9 +74,10 @@ def publish_view(spark: SparkSession, layer: str, name: str, sql: str) -> str:
     return full
 
 
-def publish_table(df: DataFrame, layer: str, name: str) -> DataFrame:
+def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
+    """Store a relation under ``root``, wherever an earlier build of the session kept its own."""
     full = f"{layer}.{name}"
-    df.write.mode("overwrite").saveAsTable(full)
+    df.write.mode("overwrite").option("path", f"{root.rstrip('/')}/{layer}.db/{name}").saveAsTable(full)
     return df.sparkSession.table(full)
 
 
@@ -84,17 +91,17 @@ def build_product_layers(spark: SparkSession, root: str, raw_paths: dict[str, st
     publish_view(spark, STAGING, "stg_skincare_products", STG_SKINCARE_PRODUCTS_VIEW.format(src=skc_raw))
     cos = publish_table(
         models.int_cosmetics_enrichment(spark.table(cos_raw), extras["cosmetics_extra"]),
-        INTERMEDIATE, "int_cosmetics_enrichment",
+        root, INTERMEDIATE, "int_cosmetics_enrichment",
     )
     skc = publish_table(
         models.int_skincare_enrichment(spark.table(skc_raw), extras["skincare_extra"], lookups["brand_patterns"]),
-        INTERMEDIATE, "int_skincare_enrichment",
+        root, INTERMEDIATE, "int_skincare_enrichment",
     )
-    publish_table(models.int_cosmetics_pre_mart(cos, lookups["cosmetics_labels"]), INTERMEDIATE,
+    publish_table(models.int_cosmetics_pre_mart(cos, lookups["cosmetics_labels"]), root, INTERMEDIATE,
                   "int_cosmetics_pre_mart")
-    publish_table(models.int_skincare_pre_mart(skc, lookups["skincare_labels"]), INTERMEDIATE,
+    publish_table(models.int_skincare_pre_mart(skc, lookups["skincare_labels"]), root, INTERMEDIATE,
                   "int_skincare_pre_mart")
-    return publish_table(models.mart_unified_products(cos, skc), MARTS, "mart_unified_products")
+    return publish_table(models.mart_unified_products(cos, skc), root, MARTS, "mart_unified_products")
 
 
 def build_sales_layers(spark: SparkSession, root: str, raw_paths: dict[str, str], extras: dict[str, DataFrame]) -> DataFrame:
@@ -102,9 +109,9 @@ def build_sales_layers(spark: SparkSession, root: str, raw_paths: dict[str, str]
     ensure_layers(spark, root)
     sales_raw = register_raw(spark, "sales_feed", raw_paths["sales_feed"])
     staged = spark.table(publish_view(spark, STAGING, "stg_sales_data", STG_SALES_DATA_VIEW.format(src=sales_raw)))
-    publish_table(models.int_sales_enrichment(spark.table(sales_raw), extras["sales_extra"]), INTERMEDIATE,
+    publish_table(models.int_sales_enrichment(spark.table(sales_raw), extras["sales_extra"]), root, INTERMEDIATE,
                   "int_sales_enrichment")
-    return publish_table(models.mart_sales(staged), MARTS, "mart_sales")
+    return publish_table(models.mart_sales(staged), root, MARTS, "mart_sales")
 
 
 PUBLISHED = (

@@ -41,7 +41,9 @@ def risk_reference_load_job(spark, tables_dir: str) -> DataFrame:
 
 
 def add_lineage_job(spark, tables_dir: str) -> DataFrame:
-    return add_lineage(Tables(spark, tables_dir).sales_extra, "sales_data_enrichment.csv", RUN_INSTANT)
+    """Lineage of the supplementary sales; a table stored as several files names each row's own one."""
+    rows = Tables(spark, tables_dir).sales_extra
+    return add_lineage(rows, "sales_data_enrichment.csv", RUN_INSTANT, per_file=len(rows.inputFiles()) > 1)
 
 
 def audit_rows(spark, root: str) -> DataFrame:

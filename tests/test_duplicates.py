@@ -75,8 +75,3 @@ def test_connected_components_on_a_chain(spark):
     got = {r["node"]: r["component"] for r in sim.connected_components(edges).collect()}
     assert all(got[f"n{i:03d}"] == "n000" for i in range(41))
     assert got["x2"] == "x1"
-
-
-def test_prefix_length():
-    assert sim.prefix_length(10, 0.8) == 3
-    assert sim.prefix_length(5, 0.8) == 2

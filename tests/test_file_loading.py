@@ -37,13 +37,15 @@ def test_stream_loads_old_files_and_refuses_bad_ones(spark, tmp_path):
     _sales(landing / "new.csv", "Bo,UK,Serum,2023-01-02,7,1")
     _sales(landing / "words.csv", "Cy,UK,Serum,2023-01-02,12 USD,1")
     _sales(landing / "long.csv", "Di,UK,Serum,2023-01-02,7,1,,x")
+    _sales(landing / "none.csv")
+    (landing / "swapped.csv").write_text("Country,Sales Person,Product,Date,Amount ($),Boxes Shipped\nUK,Ed,Serum,2023-01-02,7,1\n")
     table, audit = str(tmp_path / "table"), str(tmp_path / "audit")
     start_file_ingest(spark, str(landing), table, audit, str(tmp_path / "ckpt")).awaitTermination()
     assert {(r.sales_person, r._source_file) for r in read_batches(spark, table).collect()} == {
         ("Ann", "old é 1.csv"), ("Bo", "new.csv")}
     status = {r.source_file: (r.status, r.rows_loaded) for r in read_batches(spark, audit).collect()}
     assert status == {"old é 1.csv": ("SUCCESS", 1), "new.csv": ("SUCCESS", 1), "words.csv": ("FAILED", 0),
-                      "long.csv": ("FAILED", 0)}
+                      "long.csv": ("FAILED", 0), "none.csv": ("SUCCESS", 0), "swapped.csv": ("FAILED", 0)}
 
 
 def test_stopped_run_keeps_finished_sources_in_the_log(spark, tmp_path, monkeypatch):

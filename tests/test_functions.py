@@ -84,11 +84,10 @@ def _patterns(spark):
     return spark.createDataFrame(rows, "pattern string, brand string")
 
 
-@pytest.mark.parametrize("force_index", [False, True])
-def test_brand_pattern_join(spark, force_index):
+def test_brand_pattern_join(spark):
     names = spark.createDataFrame([("Clinique x Origins Set",), ("Combination Skin Gel",), ("OSKIA Balm",), (None,),
                                    ("Kestrel Cream",), ("Nordvik Oil",), ("Gel 50% off",)], "product_name string")
-    got = joins.brand_pattern_join(names, _patterns(spark), force_index=force_index).collect()
+    got = joins.brand_pattern_join(names, _patterns(spark)).collect()
     by_name = {}
     for r in got:
         by_name.setdefault(r["product_name"], []).append(r["brand"])
@@ -101,6 +100,17 @@ def test_brand_pattern_join(spark, force_index):
     assert by_name["Gel 50% off"] == ["Half"]
 
 
+def test_many_patterns_match_like_a_search_in_every_text(spark):
+    """50,000 patterns, among them an empty, a null and very short ones."""
+    patterns = ["", None, "a", "7", "é", "ab", "99"] + [f"p{i}x" for i in range(49_993)]
+    texts = ["", "a", "p12x and p49000x", "p1xp1xp12", "é p7", "abba 99 ab", "P12X"]
+    pairs = joins.substring_pairs(spark.createDataFrame([(t,) for t in texts + [None]], "t string"), "t",
+                                  spark.createDataFrame([(p,) for p in patterns], "p string"), "p")
+    assert sorted(map(tuple, pairs.collect())) == sorted((t, p) for t in texts for p in patterns if p is not None and p in t)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
 def test_brand_longest_match(spark):
     names = spark.createDataFrame([("Nordvik Oil",), ("Nordvik Oil",), ("Plain",)], "product_name string")
     got = sorted((r["product_name"], r["brand"]) for r in joins.brand_longest_match(names, _patterns(spark)).collect())
