@@ -124,11 +124,11 @@ def minhash_signature(tokens: Column, n_hashes: int, seed: int) -> Column:
     Each token is hashed once; the values follow from it as ``(a * hash + b) mod PRIME``.
     """
     draw = random.Random(seed)
-    factors = [(draw.randrange(1, PRIME), draw.randrange(PRIME)) for _ in range(n_hashes)]
+    a, b = ([draw.randrange(1, PRIME) for _ in range(n_hashes)] for _ in range(2))
+    factors = F.arrays_zip(F.lit(a).cast("array<bigint>").alias("a"), F.lit(b).cast("array<bigint>").alias("b"))
 
     def signature(hashes: Column) -> Column:
-        return F.array(*[F.array_min(F.transform(hashes, lambda h: (h * F.lit(a).cast("bigint") + F.lit(b)) % F.lit(PRIME)))
-                         for a, b in factors])
+        return F.transform(factors, lambda f: F.array_min(F.transform(hashes, lambda h: (h * f["a"] + f["b"]) % F.lit(PRIME))))
 
     hashed = F.transform(tokens, lambda t: F.pmod(F.xxhash64(F.lit(seed), t), F.lit(PRIME).cast("bigint")))
     # As the variable of an outer lambda, the hashes are computed once and not for every value.

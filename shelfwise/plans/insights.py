@@ -47,6 +47,11 @@ def distinct_ingredients(mart: DataFrame, *keep: str) -> DataFrame:
     return tok.select(*keep, F.explode(F.array_distinct("tokens")).alias("ingredient"))
 
 
+def _mean_price() -> Column:
+    """Mean price from the exact decimal sum, so that it doesn't depend on the order of rows."""
+    return F.try_divide(F.sum("price").cast("double"), F.count("price"))
+
+
 def _price_double(c: str = "price") -> Column:
     return F.col(c).cast("double")
 
@@ -54,10 +59,10 @@ def _price_double(c: str = "price") -> Column:
 def premium_ingredients(mart: DataFrame, min_products: int = 5, k: int = 10) -> DataFrame:
     """Per source, the k ingredients whose products cost most against the source mean."""
     per = distinct_ingredients(mart, "source", "price").groupBy("source", "ingredient").agg(
-        F.count(F.lit(1)).alias("n_products"), F.avg(_price_double()).alias("mean_price")
+        F.count(F.lit(1)).alias("n_products"), _mean_price().alias("mean_price")
     )
     # One row per source tag, so the broadcast is bounded by the number of catalogs.
-    source_means = mart.groupBy("source").agg(F.avg(_price_double()).alias("source_mean"))
+    source_means = mart.groupBy("source").agg(_mean_price().alias("source_mean"))
     scored = (
         per.where(F.col("n_products") >= min_products)
         .join(F.broadcast(source_means), "source")
@@ -180,7 +185,7 @@ def brand_price_summary(mart: DataFrame) -> DataFrame:
         F.count("price").alias("n_priced"),
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
-        F.avg(_price_double()).alias("mean_price"),
+        _mean_price().alias("mean_price"),
     )
 
 
