@@ -1,13 +1,17 @@
 """Column functions for cleaning catalog text.
 
-All of them are built from Spark's own expressions, so they run inside
-whole-stage code generation and never leave the JVM.
+They are built from Spark's own expressions, so they run inside whole-stage
+code generation. Only ``tidy_text`` leaves the JVM; give it distinct texts.
 """
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Characters that raw ingredient lists carry as list syntax or footnote marks.
 LIST_NOISE_CHARS = "[]'*."
@@ -126,3 +130,13 @@ def leading_word(c) -> Column:
     """Lower-cased text from the first non-space character up to the next space."""
     lowered = F.lower(_col(c))
     return F.regexp_extract(lowered, "^" + UNICODE_SPACE_CLASS + "*([^\\s]*)", 1)
+
+
+@F.pandas_udf(T.StringType())
+def tidy_text(texts: pd.Series) -> pd.Series:
+    """Compose a text (Unicode NFC), make each run of Unicode white space one space, and trim it.
+
+    Spark has no function for Unicode composition. Null stays null.
+    """
+    composed = texts.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore").astype("object")
+    return composed.str.replace(f"[{UNICODE_SPACE_CHARS}]+", " ", regex=True).str.strip(" ")

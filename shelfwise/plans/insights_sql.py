@@ -3,11 +3,11 @@
 from .models_sql import MART_UNIFIED_PRODUCTS_SQL
 
 # Unicode white space (Java's White_Space property), no-break space included.
-_WS = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
+WHITE_SPACE = "[\\t\\n\\x{0B}\\f\\r \\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]"
 
 TOKENS_SQL = (
     "list_filter(list_transform(string_split(ingredients_list, ','), "
-    f"lambda t: lower(regexp_replace(t, '^{_WS}+|{_WS}+$', '', 'g'))), "
+    f"lambda t: lower(regexp_replace(t, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g'))), "
     "lambda t: t <> '' AND NOT regexp_matches(t, '^[0-9]+$'))"
 )
 
@@ -118,14 +118,14 @@ SELECT source, brand, count(*) AS n_products, count(price) AS n_priced, min(pric
 FROM ({MART_UNIFIED_PRODUCTS_SQL}) GROUP BY ALL
 """
 
-_NOT_WS = "[^" + _WS[1:]
+_NOT_WS = "[^" + WHITE_SPACE[1:]
 
 BRAND_PATTERN_GAPS_SQL = f"""
 WITH j AS (
   SELECT s.product_name, coalesce(b.brand, 'unknown') AS brand
   FROM skincare_feed s LEFT JOIN brand_patterns b ON contains(lower(s.product_name), b.pattern)
 )
-SELECT regexp_extract(lower(product_name), '^{_WS}*({_NOT_WS}*)', 1) AS leading_word,
+SELECT regexp_extract(lower(product_name), '^{WHITE_SPACE}*({_NOT_WS}*)', 1) AS leading_word,
        count(*) AS n_rows, count(DISTINCT product_name) AS n_names
 FROM j WHERE brand = 'unknown' AND product_name IS NOT NULL GROUP BY ALL
 """
