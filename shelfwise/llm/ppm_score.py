@@ -1,28 +1,26 @@
 """Language-model scores by prediction by partial matching (PPM) over bytes.
 
-The model is a trie of byte contexts of up to three bytes, with the counts of
-the byte that follows. In a context, a seen byte gets ``count / (total +
-different)`` and the escape gets ``different / (total + different)``. After an
-escape the next shorter context decides among the bytes not excluded by the
-longer one, down to equal shares of all bytes left. The value 0xFF, which no
-UTF-8 text contains, stands for the end of a text, so the probabilities of all
-texts add up to one.
-
-Counts come from every training document. Contexts of two bytes and less are
-all kept (there are at most 65,536). Three-byte contexts that make up less
-than one in ``RARE_CONTEXT`` of the training bytes are pruned, which bounds the
-broadcast model at any corpus size; their texts are predicted from two bytes.
+The model is a trie of byte contexts of up to five bytes, with the counts of
+the byte that follows, taken from every training document. In a context, a
+byte seen ``count`` times gets ``(2 * count - 1) / (2 * total)`` and the escape
+gets ``different / (2 * total)``. After an escape the next shorter context
+decides among the bytes that the longer one has not seen. The value 0xFF, which
+no UTF-8 text contains, stands for the end of a text, so the probabilities of
+all texts add up to one.
+
+The trie grows with the corpus and is never held in one place. Contexts that
+share their last three bytes lie in one fragment, and so do the places of the
+texts that they predict; partial sums travel back to the documents. Only what
+contexts of two bytes and less predict (at most 65,536 rows) goes to every task.
 
 Beside it stands a baseline: the log probability of the words and one end
 token under add-one smoothed counts of all training tokens. Word counts are
-exact and never held in one place: every word meets its count in the fragment
-of the hash space that owns it, and partial sums travel back to the documents.
+fragmented in the same way, by the hash of the word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,25 +31,29 @@ from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..session import fresh_work_dir
-from .words import doc_ranges, hash_strings, mix, plain_strings, split_words, text_slices
-
-END = b"\xff\xff\xff"
-RARE_CONTEXT = 50_000
-COUNT_FRAGMENTS = 64
-#: Positions that are looked up at once.
-STEP = 1 << 20
-
-COUNTS = "fragment int, codes binary, counts binary"
-_COUNT_TYPES = {"fragment": pa.int32(), "codes": pa.binary(), "counts": pa.binary()}
-_PART_TYPES = {"fragment": pa.int32(), "piece": pa.int64(), "hashes": pa.binary(), "trained": pa.binary(),
-               "uses": pa.binary(), "docs": pa.binary(), "rows": pa.binary()}
-PARTS = "fragment int, piece bigint, hashes binary, trained binary, uses binary, docs binary, rows binary"
-_SUM_TYPES = {"piece": pa.int64(), "docs": pa.binary(), "sums": pa.binary(), "known": pa.binary(),
+from .words import doc_ranges, hash_strings, plain_strings, split_words, text_slices
+
+#: Bytes of the longest context.
+ORDER = 5
+END = b"\xff" * ORDER
+#: An odd factor spreads the last three context bytes over 24 bits; its inverse restores them.
+SPREAD, LOW_24 = 0x9E3779, (1 << 24) - 1
+GATHER = pow(SPREAD, -1, 1 << 24)
+#: Bits that number the documents of a piece.
+DOC_BITS = 14
+WORDS, BYTES = 0, 1
+
+FOLLOWERS = "code int, n bigint"
+PARTS = "fragment int, piece bigint, kind int, items binary, trained binary, uses binary, docs binary, rows binary"
+_PART_TYPES = {"fragment": pa.int32(), "piece": pa.int64(), "kind": pa.int32(), "items": pa.binary(),
+               "trained": pa.binary(), "uses": pa.binary(), "docs": pa.binary(), "rows": pa.binary()}
+SUMS = ("piece bigint, kind int, docs binary, sums binary, known binary, rows binary, "
+        "train_tokens bigint, train_words bigint")
+_SUM_TYPES = {"piece": pa.int64(), "kind": pa.int32(), "docs": pa.binary(), "sums": pa.binary(), "known": pa.binary(),
               "rows": pa.binary(), "train_tokens": pa.int64(), "train_words": pa.int64()}
-SUMS = "piece bigint, docs binary, sums binary, known binary, rows binary, train_tokens bigint, train_words bigint"
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
 #: What a piece keeps of each document until its sums arrive.
-ROW = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("held_out", "?"), ("n_tokens", "<i8"), ("score", "<f8")])
+ROW = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("held_out", "?"), ("n_tokens", "<i8")])
 
 
 def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -59,235 +61,203 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
 
-def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All texts in one array, each preceded by END, and the place of each text's first byte."""
+def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All texts in one array with END before and after each, the places to predict, and the text of each place.
+
+    A text's places are its bytes and the first byte of the mark after it.
+    """
     parts = plain_strings(texts).cast(pa.binary()).to_pylist()
-    data = np.frombuffer(END + END.join(parts) + END[:1], np.uint8)
-    return data, doc_ranges(np.array([len(p) + len(END) for p in parts], np.int64))[:-1] + len(END)
+    data = np.frombuffer(END + b"".join(p + END for p in parts), np.uint8)
+    sizes = np.array([len(p) + 1 for p in parts], np.int64)
+    doc = np.repeat(np.arange(len(parts)), sizes)
+    return data, np.arange(len(doc)) + ORDER + doc * (ORDER - 1), doc
 
 
-def _codes(data: np.ndarray) -> np.ndarray:
-    """For each place from the fourth on: the three bytes before it and the byte itself, as one number."""
-    codes = data[:-3].astype(np.uint32)
-    for shift in range(1, 4):
-        codes <<= np.uint32(8)
-        codes |= data[shift:len(data) - 3 + shift]
-    return codes
+def _before(data: np.ndarray, places: np.ndarray, *backs: int) -> np.ndarray:
+    """The bytes so many places back, joined to one number, the first one highest."""
+    joined = np.zeros(len(data) - ORDER, np.uint64)
+    for back in backs:
+        joined <<= np.uint64(8)
+        joined |= data[ORDER - back:len(data) - back]
+    return joined[places - ORDER]
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per piece of text: two context bytes and the byte that follows, as one number, with its count."""
     for batch in batches:
         for piece in text_slices(batch):
-            data, _ = byte_stream(piece.column("text"))
-            codes = np.sort(_codes(data))
-            cuts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1], [True]]))
-            codes, counts = codes[cuts[:-1]], np.diff(cuts)
-            # What follows an end is the rest of the mark or the next text's first byte; only the latter is predicted.
-            keep = ~((codes & np.uint32(0xFF) == 0xFF) & (codes & np.uint32(0xFF00) == 0xFF00))
-            codes, counts = codes[keep], counts[keep]
-            # Fragments own the last two context bytes, so sums over the first byte are complete in a fragment.
-            owner = mix(((codes >> np.uint32(8)) & np.uint32(0xFFFF)).astype(np.uint64)) % np.uint64(COUNT_FRAGMENTS)
-            yield _batch([(f, codes[owner == f].tobytes(), counts[owner == f].astype(np.int64).tobytes())
-                          for f in range(COUNT_FRAGMENTS)], _COUNT_TYPES)
-
-
-def _summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    found, at = np.unique(codes, return_inverse=True)
-    return found, np.bincount(at, counts, len(found)).astype(np.int64)
-
-
-def _sum_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts, fragment = np.zeros(0, np.uint32), np.zeros(0, np.int64), None
-    for batch in batches:
-        rows = batch.to_pylist()
-        fragment = rows[0]["fragment"] if rows else fragment
-        codes, counts = _summed(np.concatenate([codes, *(np.frombuffer(r["codes"], np.uint32) for r in rows)]),
-                                np.concatenate([counts, *(np.frombuffer(r["counts"], np.int64) for r in rows)]))
-    if fragment is not None:
-        yield _batch([(fragment, codes.tobytes(), counts.tobytes())], _COUNT_TYPES)
-
-
-def _prune(least: float):
-    """Frequent three-byte contexts with their counts, and the counts of all two-byte contexts."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for r in batch.to_pylist():
-                codes, counts = np.frombuffer(r["codes"], np.uint32), np.frombuffer(r["counts"], np.int64)
-                contexts, at = np.unique(codes >> np.uint32(8), return_inverse=True)
-                often = (np.bincount(at, counts, len(contexts)) >= least)[at]
-                short, sums = _summed(codes & np.uint32(0xFFFFFF), counts)
-                yield _batch([(3, codes[often].tobytes(), counts[often].tobytes()),
-                              (2, short.tobytes(), sums.tobytes())], _COUNT_TYPES)
-    return run
-
-
-def _table(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    contexts, at = np.unique(codes >> np.uint32(8), return_inverse=True)
-    table = np.zeros((len(contexts), 256))
-    table[at, codes & np.uint32(0xFF)] = counts
-    return contexts, table
+            data, places, _ = byte_stream(piece.column("text"))
+            counts = np.bincount(_before(data, places, 2, 1, 0).astype(np.int64))
+            codes = np.flatnonzero(counts)
+            yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(counts[codes], pa.int64())], names=["code", "n"])
 
 
 def _predict(levels: list[np.ndarray]) -> np.ndarray:
-    """Log10 probability of every byte, given the counts in its contexts from the longest to the empty one."""
-    shape = levels[0].shape
-    chance, left, free = np.zeros(shape), np.ones((shape[0], 1)), np.ones(shape, bool)
+    """Probability of every byte, given the counts in its contexts from the longest to the empty one."""
+    chance, left, free = np.zeros(levels[0].shape), 1.0, np.ones(levels[0].shape, bool)
     for counts in levels:
-        seen = (counts > 0) & free
-        usable = np.where(seen, counts, 0)
-        total, different = usable.sum(axis=1, keepdims=True), seen.sum(axis=1, keepdims=True)
-        last = free.sum(axis=1, keepdims=True) == different  # nothing is left to escape to
-        scale = total + np.where(last, 0, different)
-        chance += np.where(seen, left * usable / np.maximum(scale, 1), 0)
-        left = np.where(total > 0, left * np.where(last, 0, different) / np.maximum(scale, 1), left)
-        free &= ~seen
-    chance += np.where(free, left / np.maximum(free.sum(axis=1, keepdims=True), 1), 0)
-    return np.log10(chance).astype(np.float32)
-
-
-class ContextModel:
-    """Predictions for every context that the trie holds; picklable and of bounded size."""
-
-    def __init__(self, codes3, counts3, codes2, counts2):
-        contexts2, table2 = _table(codes2, counts2)
-        contexts1, table1 = _table(*_summed(codes2 & np.uint32(0xFFFF), counts2))
-        table0 = table1.sum(axis=0, keepdims=True)
-        self.contexts3, table3 = _table(codes3, counts3)
-        self.contexts2 = contexts2
-        of1 = np.searchsorted(contexts1, contexts2 & np.uint32(0xFF))
-        of2 = np.searchsorted(contexts2, self.contexts3 & np.uint32(0xFFFF))
-        parts = []
-        for start in range(0, len(table3), 4096):
-            up = of2[start:start + 4096]
-            parts.append(_predict([table3[start:start + 4096], table2[up], table1[of1[up]],
-                                   np.repeat(table0, len(up), axis=0)]))
-        for start in range(0, len(table2), 4096):
-            up = of1[start:start + 4096]
-            parts.append(_predict([table2[start:start + 4096], table1[up], np.repeat(table0, len(up), axis=0)]))
-        parts.append(_predict([np.vstack([table1, np.zeros((1, 256))]), np.repeat(table0, len(table1) + 1, axis=0)]))
-        self.contexts1 = contexts1
-        self.log_chance = np.vstack(parts)
-
-    @lru_cache(maxsize=1)
-    def rows(self) -> np.ndarray:
-        """For every three-byte context the row of its longest known part."""
-        n3, n2, n1 = len(self.contexts3), len(self.contexts2), len(self.contexts1)
-        one = np.full(256, n3 + n2 + n1, np.int32)
-        one[self.contexts1] = n3 + n2 + np.arange(n1)
-        two = np.tile(one, 256)
-        two[self.contexts2] = n3 + np.arange(n2)
-        three = np.tile(two, 256)
-        three[self.contexts3] = np.arange(n3)
-        return three
-
-    def score(self, texts: pa.Array) -> np.ndarray:
-        """Log10 probability of each whole text, its end included."""
-        data, starts = byte_stream(texts)
-        if not len(starts):
-            return np.zeros(0)
-        rows, flat = self.rows(), self.log_chance.ravel()
-        values = np.zeros(len(data), np.float32)
-        for start in range(0, len(data) - 3, STEP):
-            codes = _codes(data[start:start + STEP + 3])
-            at = rows[codes >> np.uint32(8)].astype(np.int64)
-            at <<= 8
-            at |= (codes & np.uint32(0xFF)).astype(np.int64)
-            values[start + 3:start + 3 + len(at)] = flat[at]
-        # A text runs from its first byte to the first byte of the mark after it.
-        stops = np.concatenate([starts[1:] - len(END) + 1, [len(data)]])
-        edges = np.stack([starts, stops], axis=1).ravel()
-        return np.add.reduceat(np.append(values, 0), edges, dtype=np.float64)[::2]
-
-
-def train_contexts(texts: DataFrame) -> ContextModel:
-    """Count contexts over the column ``text`` of all rows and build the model on the driver.
-
-    What reaches the driver is bounded: RARE_CONTEXT contexts of three bytes and
-    all contexts of two.
+        usable = np.where(free, counts, 0)
+        total, different = usable.sum(axis=1, keepdims=True), (usable > 0).sum(axis=1, keepdims=True)
+        scale = 2 * np.maximum(total, 1)
+        chance += np.where(usable > 0, left * (2 * usable - 1) / scale, 0)
+        left = np.where(total > 0, left * different / scale, left)
+        free &= usable == 0
+    return chance + np.where(free, left / np.maximum(free.sum(axis=1, keepdims=True), 1), 0)
+
+
+class ShortContexts:
+    """Predictions from contexts of up to two bytes; at most 65,536 rows and one for each last byte."""
+
+    def __init__(self, codes: np.ndarray, counts: np.ndarray):
+        contexts, at = np.unique(codes >> 8, return_inverse=True)
+        two = np.zeros((len(contexts), 256))
+        two[at, codes & 0xFF] = counts
+        one = np.zeros((256, 256))
+        np.add.at(one, contexts & 0xFF, two)
+        none = one.sum(axis=0, keepdims=True)
+        last = contexts & 0xFF
+        parts = [_predict([one, np.repeat(none, 256, axis=0)])]
+        parts += [_predict([two[i:i + 4096], one[last[i:i + 4096]], np.repeat(none, len(last[i:i + 4096]), axis=0)])
+                  for i in range(0, len(two), 4096)]
+        self.chance = np.vstack(parts)
+        self.row = np.tile(np.arange(256), 256)
+        self.row[contexts] = 256 + np.arange(len(contexts))
+
+
+def train_short_contexts(texts: DataFrame) -> ShortContexts:
+    """Count short contexts over the column ``text`` of all rows; their number is bounded, so the driver holds them."""
+    found = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_followers, FOLLOWERS) \
+        .groupBy("code").agg(F.sum("n").alias("n")).toArrow()
+    return ShortContexts(found["code"].to_numpy().astype(np.int64), found["n"].to_numpy())
+
+
+def context_codes(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """For each place its context, nearest bytes first (the last three spread), and its own byte: 48 bits."""
+    near = _before(data, places, 1, 2, 3) * np.uint64(SPREAD) & np.uint64(LOW_24)
+    return near << np.uint64(24) | _before(data, places, 4, 5, 0)
+
+
+def byte_chances(codes: np.ndarray, counts: np.ndarray, short: ShortContexts) -> np.ndarray:
+    """Probability of the byte of each code in its context.
+
+    ``codes`` are sorted and distinct, with their training counts (0 if only
+    scored), and hold all that was seen in a context of three bytes or none of it.
     """
-    spark = texts.sparkSession
-    path = fresh_work_dir(spark, "ppm-contexts") + "/counts"
-    texts.select(F.col("text").cast("string").alias("text")).mapInArrow(_count_contexts, COUNTS) \
-        .repartitionById(COUNT_FRAGMENTS, F.col("fragment")).mapInArrow(_sum_contexts, COUNTS).write.parquet(path)
-    stored = spark.read.schema(COUNTS).parquet(path)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    kept = stored.mapInArrow(_prune(size / RARE_CONTEXT), COUNTS).toArrow().to_pylist()
-    arrays = []
-    for order in (3, 2):
-        rows = [r for r in kept if r["fragment"] == order]
-        arrays += [np.frombuffer(b"".join(r[c] for r in rows), k) for c, k in (("codes", np.uint32), ("counts", np.int64))]
-    return ContextModel(*arrays)
-
-
-def _score_pieces(model, fragments: int):
+    byte = (codes & np.uint64(0xFF)).astype(np.int64)
+    chance, waiting = np.ones(len(codes)), np.ones(len(codes), bool)
+
+    def excluded(values: np.ndarray) -> np.ndarray:
+        """Sum of a value over the bytes that the longer context of each code has seen."""
+        return np.bincount(owner, values[example], context[-1] + 1)[context]
+
+    context = owner = example = None
+    for shift in (8, 16, 24):
+        above = codes >> np.uint64(shift)
+        group = np.cumsum(np.concatenate([[False], above[1:] != above[:-1]]))
+        pairs, first, at = np.unique(group << 8 | byte, return_index=True, return_inverse=True)
+        seen = np.bincount(at, counts, len(pairs))
+        own = seen[at]
+        total, different = np.bincount(group, counts)[group], np.bincount(pairs >> 8, seen > 0)[group]
+        if context is not None:
+            total, different = total - excluded(own), different - excluded(np.ones(len(codes)))
+        scale = 2 * np.maximum(total, 1)
+        hit = waiting & (own > 0)
+        escape = np.where(total > 0, different / scale, 1)
+        chance *= np.where(hit, (2 * own - 1) / scale, np.where(waiting, escape, 1))
+        waiting &= ~hit
+        context, owner, example = group, pairs[seen > 0] >> 8, first[seen > 0]
+    near = (codes >> np.uint64(24)) * np.uint64(GATHER) & np.uint64(LOW_24)
+    last_two = (near >> np.uint64(8) & np.uint64(0xFF)) << np.uint64(8) | near >> np.uint64(16)
+    own = short.chance[short.row[last_two.astype(np.int64)], byte]
+    return np.where(waiting, chance * own / np.maximum(1 - excluded(own), own), chance)
+
+
+def _deal(kind: int, items: np.ndarray, uses: np.ndarray, number: int, held_out: np.ndarray, fragments: int) -> list[tuple]:
+    """Deal sorted items to the fragments that own them, with their training count and the document of each use.
+
+    ``uses`` are sorted and hold the rank of an item and, in the low bits, a document.
+    """
+    doc = (uses & np.uint64((1 << DOC_BITS) - 1)).astype(np.uint16)
+    rank = (uses >> np.uint64(DOC_BITS)).astype(np.int64)
+    used = np.bincount(rank, minlength=len(items)).astype(np.int32)
+    trained = np.bincount(rank, ~held_out[doc], len(items)).astype(np.int32)
+    owner = ((items >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+    cuts, places = np.searchsorted(owner, np.arange(fragments + 1)), doc_ranges(used)
+    return [(f, number, kind, items[a:b].tobytes(), trained[a:b].tobytes(), used[a:b].tobytes(),
+             doc[places[a]:places[b]].tobytes(), None) for f, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+
+
+def _deal_pieces(fragments: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for piece in text_slices(batch):
-                yield _batch(_piece_rows(piece, model.value, number, fragments), _PART_TYPES)
+                held_out = piece.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+                yield _batch(_byte_parts(piece, number, held_out, fragments), _PART_TYPES)
+                yield _batch(_word_parts(piece, number, held_out, fragments), _PART_TYPES)
                 number += 1
     return run
 
 
-def _piece_rows(piece: pa.RecordBatch, model: ContextModel, number: int, fragments: int) -> list[tuple]:
-    words = split_words(piece.column("text"))
-    held_out = piece.column("held_out").to_numpy(zero_copy_only=False).astype(bool)
+def _byte_parts(piece: pa.RecordBatch, number: int, held_out: np.ndarray, fragments: int) -> list[tuple]:
+    data, places, doc = byte_stream(piece.column("text"))
+    uses = np.sort(context_codes(data, places) << np.uint64(DOC_BITS) | doc.astype(np.uint64))
+    codes = uses >> np.uint64(DOC_BITS)
+    new = np.concatenate([[True], codes[1:] != codes[:-1]])
+    ranks = (np.cumsum(new) - 1).astype(np.uint64) << np.uint64(DOC_BITS)
+    return _deal(BYTES, codes[new] << np.uint64(16), ranks | uses & np.uint64((1 << DOC_BITS) - 1), number, held_out, fragments)
+
+
+def _word_parts(piece: pa.RecordBatch, number: int, held_out: np.ndarray, fragments: int) -> list[tuple]:
+    words, ids = split_words(piece.column("text")), piece.column("doc_id")
     documents = np.zeros(piece.num_rows, ROW)
-    ids = piece.column("doc_id")
     documents["doc_id"] = pc.fill_null(ids, 0).to_numpy(zero_copy_only=False)
     documents["has_id"] = ids.is_valid().to_numpy(zero_copy_only=False)
     documents["held_out"], documents["n_tokens"] = held_out, words.counts + 1
-    documents["score"] = model.score(piece.column("text"))
     hashes = hash_strings(words.distinct)
     by_hash = np.argsort(hashes)
-    rank = np.empty(len(by_hash), np.int64)
-    rank[by_hash] = np.arange(len(by_hash))
-    uses = np.sort((rank[words.code].astype(np.uint64) << np.uint64(14)) | words.doc.astype(np.uint64))
-    doc = (uses & np.uint64((1 << 14) - 1)).astype(np.uint16)
-    word = (uses >> np.uint64(14)).astype(np.int64)
-    used = np.bincount(word, minlength=len(hashes))
-    trained = np.bincount(word, ~held_out[doc], len(hashes)).astype(np.int64)
-    hashes = hashes[by_hash]
-    owner = ((hashes >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-    cuts = np.searchsorted(owner, np.arange(fragments + 1))
-    places = doc_ranges(used)
-    rows = []
-    for f in range(fragments):
-        a, b = cuts[f], cuts[f + 1]
-        if a < b:
-            rows.append((f, number, hashes[a:b].tobytes(), trained[a:b].tobytes(), used[a:b].tobytes(),
-                         doc[places[a]:places[b]].tobytes(), None))
-    rows.append((number % fragments, number, None, None, None, None, documents.tobytes()))
-    return rows
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In a fragment of the hash space: add up training counts, then sum them over each document's words."""
-    parts = []
-    for batch in batches:
-        for r in batch.to_pylist():
-            if r["rows"] is not None:
-                ends = int((~np.frombuffer(r["rows"], ROW)["held_out"]).sum())
-                yield _batch([(r["piece"], None, None, None, r["rows"], ends, 0)], _SUM_TYPES)
-            else:
-                parts.append(r)
-    if not parts:
-        return
-    hashes = np.concatenate([np.frombuffer(r["hashes"], np.uint64) for r in parts])
-    trained = np.concatenate([np.frombuffer(r["trained"], np.int64) for r in parts])
-    found, at = np.unique(hashes, return_inverse=True)
+    rank = np.empty(len(by_hash), np.uint64)
+    rank[by_hash] = np.arange(len(by_hash), dtype=np.uint64)
+    uses = np.sort(rank[words.code] << np.uint64(DOC_BITS) | words.doc.astype(np.uint64))
+    return _deal(WORDS, hashes[by_hash], uses, number, held_out, fragments) + [
+        (number % fragments, number, WORDS, None, None, None, None, documents.tobytes())]
+
+
+def _sum_fragments(short):
+    """Add up the training counts of a fragment, then sum what they give over the documents of each piece."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = {WORDS: [], BYTES: []}
+        for batch in batches:
+            for r in batch.to_pylist():
+                if r["rows"] is not None:
+                    ends = int((~np.frombuffer(r["rows"], ROW)["held_out"]).sum())
+                    yield _batch([(r["piece"], WORDS, None, None, None, r["rows"], ends, 0)], _SUM_TYPES)
+                else:
+                    parts[r["kind"]].append(r)
+        for kind, rows in parts.items():
+            if rows:
+                yield from _sum_parts(kind, rows, short.value)
+    return run
+
+
+def _sum_parts(kind: int, parts: list[dict], short: ShortContexts) -> Iterator[pa.RecordBatch]:
+    items = np.concatenate([np.frombuffer(r["items"], np.uint64) for r in parts])
+    trained = np.concatenate([np.frombuffer(r["trained"], np.int32) for r in parts])
+    found, at = np.unique(items, return_inverse=True)
     counts = np.bincount(at, trained, len(found))
-    tokens, different = int(counts.sum()), int((counts > 0).sum())
-    log_counts, start = np.log10(counts + 1), 0
+    tokens = different = start = 0
+    if kind == WORDS:
+        tokens, different, values = int(counts.sum()), int((counts > 0).sum()), np.log10(counts + 1)
+    else:
+        values = np.log10(byte_chances(found >> np.uint64(16), counts, short))
     for r in parts:
-        used, doc = np.frombuffer(r["uses"], np.int64), np.frombuffer(r["docs"], np.uint16)
-        word = np.repeat(at[start:start + len(used)], used)
+        used, doc = np.frombuffer(r["uses"], np.int32), np.frombuffer(r["docs"], np.uint16)
+        mine = at[start:start + len(used)]
         start += len(used)
-        present = np.unique(doc)
-        sums = np.bincount(doc, log_counts[word])[present]
-        known = np.bincount(doc, counts[word] > 0)[present].astype(np.int64)
-        yield _batch([(r["piece"], present.tobytes(), sums.tobytes(), known.tobytes(), None, tokens, different)],
-                     _SUM_TYPES)
+        present = np.flatnonzero(np.bincount(doc)).astype(np.uint16)
+        sums = np.bincount(doc, np.repeat(values[mine], used))[present]
+        known = np.bincount(doc, np.repeat(counts[mine] > 0, used))[present].astype(np.int64).tobytes() if kind == WORDS else None
+        yield _batch([(r["piece"], kind, present.tobytes(), sums.tobytes(), known, None, tokens, different)], _SUM_TYPES)
         tokens = different = 0
 
 
@@ -301,16 +271,16 @@ def _collect_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 documents[piece] = np.frombuffer(r["rows"], ROW)
                 continue
             if piece not in sums:
-                sums[piece], known[piece] = np.zeros(1 << 14), np.zeros(1 << 14, np.int64)
+                sums[piece], known[piece] = np.zeros((2, 1 << DOC_BITS)), np.zeros(1 << DOC_BITS, np.int64)
             at = np.frombuffer(r["docs"], np.uint16)
-            sums[piece][at] += np.frombuffer(r["sums"], np.float64)
-            known[piece][at] += np.frombuffer(r["known"], np.int64)
+            sums[piece][r["kind"], at] += np.frombuffer(r["sums"], np.float64)
+            if r["known"] is not None:
+                known[piece][at] += np.frombuffer(r["known"], np.int64)
     for piece, rows in documents.items():
-        n = len(rows)
-        log_counts, seen = sums.get(piece, np.zeros(n))[:n], known.get(piece, np.zeros(n, np.int64))[:n]
+        n = len(rows)  # every text has an end to predict, so each piece has sums
         yield pa.RecordBatch.from_arrays(
             [pa.array(rows["doc_id"], mask=~rows["has_id"]), pa.array(rows["held_out"]), pa.array(rows["n_tokens"]),
-             pa.array(seen), pa.array(log_counts), pa.array(rows["score"])],
+             pa.array(known[piece][:n]), pa.array(sums[piece][WORDS, :n]), pa.array(sums[piece][BYTES, :n])],
             names=["doc_id", "held_out", "n_tokens", "n_known", "log_counts", "score"])
 
 
@@ -333,10 +303,10 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model = spark.sparkContext.broadcast(train_contexts(rows.where("not held_out").select("text")))
+    short = spark.sparkContext.broadcast(train_short_contexts(rows.where("not held_out").select("text")))
     path = fresh_work_dir(spark, "ppm-score") + "/sums"
-    rows.mapInArrow(_score_pieces(model, fragments), PARTS).repartitionById(fragments, F.col("fragment")) \
-        .mapInArrow(_count_words, SUMS).write.parquet(path)
+    rows.mapInArrow(_deal_pieces(fragments), PARTS).repartitionById(fragments, F.col("fragment")) \
+        .mapInArrow(_sum_fragments(short), SUMS).write.parquet(path)
     sums = spark.read.schema(SUMS).parquet(path)
     totals = sums.agg(F.sum("train_tokens"), F.sum("train_words"),
                       F.sum(F.when(F.col("rows").isNotNull(), F.col("train_tokens")))).first()
