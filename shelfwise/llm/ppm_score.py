@@ -42,6 +42,8 @@ GATHER = pow(SPREAD, -1, 1 << 24)
 #: Bits that number the documents of a piece.
 DOC_BITS = 14
 WORDS, BYTES = 0, 1
+#: Sums come back for each document and fragment, so fragments are larger than the partitions of other shuffles.
+PARTITIONS_PER_FRAGMENT = 2
 
 FOLLOWERS = "code int, n bigint"
 PARTS = "fragment int, piece bigint, kind int, items binary, trained binary, uses binary, docs binary, rows binary"
@@ -52,6 +54,7 @@ SUMS = ("piece bigint, kind int, docs binary, sums binary, known binary, rows bi
 _SUM_TYPES = {"piece": pa.int64(), "kind": pa.int32(), "docs": pa.binary(), "sums": pa.binary(), "known": pa.binary(),
               "rows": pa.binary(), "train_tokens": pa.int64(), "train_words": pa.int64()}
 SCORES = "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, log_counts double, score double"
+SUM_TYPES = {WORDS: np.float64, BYTES: np.float32}
 #: What a piece keeps of each document until its sums arrive.
 ROW = np.dtype([("doc_id", "<i8"), ("has_id", "?"), ("held_out", "?"), ("n_tokens", "<i8")])
 
@@ -61,6 +64,20 @@ def _batch(rows: list[tuple], types: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types))
 
 
+def pack(numbers: np.ndarray) -> bytes:
+    """Compress whole numbers by their differences, one byte plane after the other."""
+    steps = np.diff(numbers, prepend=numbers.dtype.type(0))
+    planes = steps.view(np.uint8).reshape(-1, steps.itemsize).T.tobytes()
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], size, codec="zstd", asbytes=True), np.uint8)
+    steps = np.ascontiguousarray(planes.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+    return np.cumsum(steps, dtype=kind)
+
+
 def byte_stream(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All texts in one array with END before and after each, the places to predict, and the text of each place.
 
@@ -183,8 +200,8 @@ def _deal(kind: int, items: np.ndarray, uses: np.ndarray, number: int, held_out:
     trained = np.bincount(rank, ~held_out[doc], len(items)).astype(np.int32)
     owner = ((items >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
     cuts, places = np.searchsorted(owner, np.arange(fragments + 1)), doc_ranges(used)
-    return [(f, number, kind, items[a:b].tobytes(), trained[a:b].tobytes(), used[a:b].tobytes(),
-             doc[places[a]:places[b]].tobytes(), None) for f, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+    return [(f, number, kind, pack(items[a:b]), pack(trained[a:b]), pack(used[a:b]),
+             pack(doc[places[a]:places[b]]), None) for f, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
 
 
 def _deal_pieces(fragments: int):
@@ -241,8 +258,8 @@ def _sum_fragments(short):
 
 
 def _sum_parts(kind: int, parts: list[dict], short: ShortContexts) -> Iterator[pa.RecordBatch]:
-    items = np.concatenate([np.frombuffer(r["items"], np.uint64) for r in parts])
-    trained = np.concatenate([np.frombuffer(r["trained"], np.int32) for r in parts])
+    items = np.concatenate([unpack(r["items"], np.uint64) for r in parts])
+    trained = np.concatenate([unpack(r["trained"], np.int32) for r in parts])
     found, at = np.unique(items, return_inverse=True)
     counts = np.bincount(at, trained, len(found))
     tokens = different = start = 0
@@ -251,13 +268,13 @@ def _sum_parts(kind: int, parts: list[dict], short: ShortContexts) -> Iterator[p
     else:
         values = np.log10(byte_chances(found >> np.uint64(16), counts, short))
     for r in parts:
-        used, doc = np.frombuffer(r["uses"], np.int32), np.frombuffer(r["docs"], np.uint16)
+        used, doc = unpack(r["uses"], np.int32), unpack(r["docs"], np.uint16)
         mine = at[start:start + len(used)]
         start += len(used)
         present = np.flatnonzero(np.bincount(doc)).astype(np.uint16)
-        sums = np.bincount(doc, np.repeat(values[mine], used))[present]
-        known = np.bincount(doc, np.repeat(counts[mine] > 0, used))[present].astype(np.int64).tobytes() if kind == WORDS else None
-        yield _batch([(r["piece"], kind, present.tobytes(), sums.tobytes(), known, None, tokens, different)], _SUM_TYPES)
+        sums = np.bincount(doc, np.repeat(values[mine], used))[present].astype(SUM_TYPES[kind])
+        known = pack(np.bincount(doc, np.repeat(counts[mine] > 0, used))[present].astype(np.int64)) if kind == WORDS else None
+        yield _batch([(r["piece"], kind, pack(present), sums.tobytes(), known, None, tokens, different)], _SUM_TYPES)
         tokens = different = 0
 
 
@@ -272,10 +289,10 @@ def _collect_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 continue
             if piece not in sums:
                 sums[piece], known[piece] = np.zeros((2, 1 << DOC_BITS)), np.zeros(1 << DOC_BITS, np.int64)
-            at = np.frombuffer(r["docs"], np.uint16)
-            sums[piece][r["kind"], at] += np.frombuffer(r["sums"], np.float64)
+            at = unpack(r["docs"], np.uint16)
+            sums[piece][r["kind"], at] += np.frombuffer(r["sums"], SUM_TYPES[r["kind"]])
             if r["known"] is not None:
-                known[piece][at] += np.frombuffer(r["known"], np.int64)
+                known[piece][at] += unpack(r["known"], np.int64)
     for piece, rows in documents.items():
         n = len(rows)  # every text has an end to predict, so each piece has sums
         yield pa.RecordBatch.from_arrays(
@@ -300,7 +317,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     equally likely. An empty table gives an empty result.
     """
     spark = docs.sparkSession
-    fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    fragments = -(-partitions // PARTITIONS_PER_FRAGMENT)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.col("text").cast("string").alias("text"),
                        F.coalesce(held_out, F.lit(False)).alias("held_out"))
     short = spark.sparkContext.broadcast(train_short_contexts(rows.where("not held_out").select("text")))
@@ -312,7 +330,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                       F.sum(F.when(F.col("rows").isNotNull(), F.col("train_tokens")))).first()
     tokens, words, ends = (int(x or 0) for x in totals)
     words += ends > 0  # the end of a text is a token of its own
-    return sums.drop("train_tokens", "train_words").repartition(fragments, "piece") \
+    return sums.drop("train_tokens", "train_words").repartition(partitions, "piece") \
         .mapInArrow(_collect_pieces, SCORES).select(
             "doc_id", "held_out", "n_tokens", (F.col("n_known") + int(ends > 0)).alias("n_known"),
             F.lit(tokens).cast("bigint").alias("train_tokens"),
