@@ -73,3 +73,16 @@ def test_segments_average_prices_per_product_and_keep_every_product(spark):
         .withColumn("price", F.col("price").cast("decimal(10,2)"))
     found = {r.product_name: r.mean_price for r in product_segments(mart, k=2).collect()}
     assert found == {"two prices": 55.0, "no price": None, "plain": 20.0}
+
+
+def test_declared_columns_are_found_by_the_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Seller,Country,Extra,Amount\nAnn,UK,x,5\n")
+    spec = ingest.SourceSpec(table="t", file="a.csv", schema="country string, seller string, amount bigint")
+    spec.schema = spark.createDataFrame([], spec.schema).schema
+    layer = ingest.RawLayer(spark, str(tmp_path / "raw"))
+    assert ingest.load_source(layer, str(tmp_path), spec, AT).status == "SUCCESS"
+    assert layer.read("t").select("country", "seller", "amount").collect() == [("UK", "Ann", 5)]
+    (tmp_path / "a.csv").write_text("Seller,Nation,Amount\nBo,FR,7\n")
+    refused = ingest.load_source(layer, str(tmp_path), spec, AT)
+    assert refused.status == "FAILED" and "lacks country" in refused.error_message
+    assert layer.read("t").count() == 1 and layer.read("t").first().seller == "Ann"
