@@ -1,7 +1,8 @@
 """Lookup joins: brand patterns by substring, labels by case-insensitive key.
 
-All of them are equi-joins, so Spark picks the join type from the sizes of both
-sides: a small lookup is sent to every task, a large one is shuffled.
+A handful of patterns is compared with every text. All other joins are
+equi-joins, so Spark picks the join type from the sizes of both sides: a small
+lookup is sent to every task, a large one is shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +16,29 @@ UNKNOWN_BRAND = "unknown"
 KEY_CHARS = 3
 #: Texts with the same piece are spread over this many join keys, so a common one does not load one task.
 SPREAD = 16
+#: Up to this many patterns are sent to every task and tried on every text, which costs less than cutting texts up.
+TRIED_PATTERNS = 200
+#: Numbers of 64 bits that mark which pieces are keys of patterns; a fixed size, whatever the number of patterns.
+FILTER_WORDS = 1 << 14
+
+
+def _bit(piece: Column) -> Column:
+    return F.pmod(F.xxhash64(piece), F.lit(64 * FILTER_WORDS)).cast("int")
+
+
+def _known_keys(patterns: DataFrame, pattern_col: str) -> Column:
+    """Marks of all pattern keys: bit ``_bit(key)`` is set for each of them, as an array of 64-bit numbers."""
+    bit = _bit(F.substring(F.col(pattern_col), 1, KEY_CHARS))
+    marks = patterns.where(F.col(pattern_col).isNotNull()).groupBy((bit / 64).cast("int").alias("word")) \
+        .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)).alias("bits"))
+    words = patterns.sparkSession.range(FILTER_WORDS).select(F.col("id").cast("int").alias("word")).join(marks, "word", "left")
+    return words.agg(F.sort_array(F.collect_list(F.struct("word", F.coalesce("bits", F.lit(0).cast("bigint")).alias("bits")))).alias("m")) \
+        .select("m.bits").scalar()
+
+
+def _is_known(piece: Column, known: Column) -> Column:
+    """Whether a piece is marked in ``known``; pieces that only share a mark pass too."""
+    return F.getbit(F.get(known, (_bit(piece) / 64).cast("int")), _bit(piece) % 64) == 1
 
 
 def _pieces(text: Column) -> Column:
@@ -30,17 +54,22 @@ def _pieces(text: Column) -> Column:
 def substring_pairs(texts: DataFrame, text_col: str, patterns: DataFrame, pattern_col: str) -> DataFrame:
     """Inner pairs of (text row, pattern row) where the text contains the pattern.
 
-    ``texts`` should hold distinct texts. A pattern's key is its first
-    characters; it meets the texts that hold them, and ``contains`` confirms.
-    An empty pattern is part of every text, a null one of none.
+    ``texts`` should hold distinct texts. A few patterns are tried on every text.
+    Otherwise a pattern's key is its first characters. Pieces of a text that are
+    no pattern's key are dropped where they arise; the others meet the patterns
+    with this key, and ``contains`` confirms. An empty pattern is part of
+    every text, a null one of none.
     """
+    contains = F.col(text_col).contains(F.col(pattern_col))
+    if patterns.limit(TRIED_PATTERNS + 1).count() <= TRIED_PATTERNS:
+        return texts.join(F.broadcast(patterns), contains)
     keyed = patterns.withColumn("_piece", F.substring(F.col(pattern_col), 1, KEY_CHARS)) \
         .withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     pieces = texts.where(F.col(text_col).isNotNull()) \
         .withColumn("_part", F.pmod(F.xxhash64(text_col), F.lit(SPREAD)).cast("int")) \
-        .withColumn("_piece", F.explode(_pieces(F.col(text_col))))
-    return pieces.join(keyed, ["_piece", "_part"]).where(F.col(text_col).contains(F.col(pattern_col))) \
-        .drop("_piece", "_part")
+        .withColumn("_piece", F.explode(_pieces(F.col(text_col)))) \
+        .where(_is_known(F.col("_piece"), _known_keys(patterns, pattern_col)))
+    return pieces.join(keyed, ["_piece", "_part"]).where(contains).drop("_piece", "_part")
 
 
 def brand_pattern_join(df: DataFrame, patterns: DataFrame, name_col: str = "product_name") -> DataFrame:
