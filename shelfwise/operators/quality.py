@@ -145,15 +145,36 @@ def _row(table: str, check: Check, row_count: Column, unexpected: Column, observ
 SCHEMA_CHECKS = ("column_exists", "column_type")
 
 
-def _aggregate_row(df: DataFrame, table: str, check: Check, n: Column) -> Column:
-    """Report row of one check, as an expression over the suite's single ``agg``."""
+def measure(df: DataFrame, check: Check) -> Column | None:
+    """The aggregate over rows that decides a check, or None if it is decided without rows.
+
+    Results for parts of a table merge into that of the whole (``merge_measures``).
+    """
+    if _missing(df, check) or check.kind in SCHEMA_CHECKS:
+        return None
+    if check.kind in ROW_LEVEL:
+        return F.count_if(failing_condition(check))
+    c = F.col(check.columns[0])
+    if check.kind == "max_between":
+        return F.max(check.params["parse"](c) if check.params.get("parse") else c)
+    if check.kind == "not_null_proportion":
+        return F.count(c)
+    raise ValueError(check.kind)
+
+
+def merge_measures(check: Check, parts: Column) -> Column:
+    """A check's measure for a whole table from those of its parts."""
+    return F.max(parts) if check.kind == "max_between" else F.coalesce(F.sum(parts), F.lit(0))
+
+
+def report_row(df: DataFrame, table: str, check: Check, n: Column, measured: Column | None) -> Column:
+    """Report row of one check, from the number of rows and the check's measure."""
     none = F.lit(None)
     if _missing(df, check):
         unexpected = F.lit(0) if check.kind in SCHEMA_CHECKS else none
         return _row(table, check, n, unexpected, F.lit("missing column"), F.lit(False))
     if check.kind in ROW_LEVEL:
-        bad = F.count_if(failing_condition(check))
-        return _row(table, check, n, bad, none, bad == 0)
+        return _row(table, check, n, measured, none, measured == 0)
     if check.kind == "column_exists":
         return _row(table, check, n, F.lit(0), none, F.lit(True))
     if check.kind == "column_type":
@@ -161,19 +182,21 @@ def _aggregate_row(df: DataFrame, table: str, check: Check, n: Column) -> Column
         ok = isinstance(dt, TYPE_FAMILIES[check.params["family"]])
         return _row(table, check, n, F.lit(0), F.lit(type_name(dt)), F.lit(ok))
     if check.kind == "max_between":
-        c = F.col(check.columns[0])
-        parsed = check.params["parse"](c) if check.params.get("parse") else c
-        observed = F.max(parsed)
-        ok = F.coalesce(observed <= F.lit(check.params["max_value"]), F.lit(True))
-        return _row(table, check, n, F.when(ok, 0).otherwise(1), observed, ok)
+        ok = F.coalesce(measured <= F.lit(check.params["max_value"]), F.lit(True))
+        return _row(table, check, n, F.when(ok, 0).otherwise(1), measured, ok)
     if check.kind == "not_null_proportion":
-        c = F.col(check.columns[0])
-        share = F.try_divide(F.count(c), n)
+        share = F.try_divide(measured, n)
         ok = (n == 0) | (share >= F.lit(check.params["at_least"]))
-        return _row(table, check, n, n - F.count(c), share, ok)
+        return _row(table, check, n, n - measured, share, ok)
     raise ValueError(check.kind)
 
 
+def uniqueness_report(groups: DataFrame, table: str, check: Check) -> DataFrame:
+    """Report row of a uniqueness check, from its keys with their number of ``_rows``."""
+    bad, rows = F.count_if(F.col("_rows") > 1), F.coalesce(F.sum("_rows"), F.lit(0))
+    return groups.agg(_row(table, check, rows, bad, F.lit(None), bad == 0).alias("_r")).select("_r.*")
+
+
 def run_checks(df: DataFrame, table: str, checks) -> DataFrame:
     """Evaluate ``checks`` on ``df``; one report row per check (``REPORT_SCHEMA``)."""
     checks = list(checks)
@@ -181,14 +204,11 @@ def run_checks(df: DataFrame, table: str, checks) -> DataFrame:
     parts = []
     if fused:
         n = F.count(F.lit(1))
-        rows = [_aggregate_row(df, table, c, n) for c in fused]
+        rows = [report_row(df, table, c, n, measure(df, c)) for c in fused]
         parts.append(df.agg(F.array(*rows).alias("_rows")).select(F.inline("_rows")))
     for c in checks:
         if c.kind == "unique_combination" and not _missing(df, c):
-            groups = df.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_n"))
-            bad = F.count_if(F.col("_n") > 1)
-            n = F.coalesce(F.sum("_n"), F.lit(0))
-            parts.append(groups.agg(_row(table, c, n, bad, F.lit(None), bad == 0).alias("_r")).select("_r.*"))
+            parts.append(uniqueness_report(df.groupBy(*c.columns).agg(F.count(F.lit(1)).alias("_rows")), table, c))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
