@@ -1,22 +1,24 @@
 """Mixing sources to target weights by systematic sampling.
 
-Every source gets a target number of words. A document's expected number of
-copies is its source's target over the source's size. Within a source the
-documents stand in order of size, their expected copies are summed up from a
-random offset between 0 and 1, and a document is taken once for every integer
-that the running sum passes. Since neighbours in the order are of similar size,
-the words taken stay close to the target for any offset. Of ``OFFSETS`` evenly
-spaced turns of the random offset, the one that comes closest is used, which
-matters for sources of few, very unequal documents.
-
-As all documents of a source expect equally many copies, the running sum is a
-multiple of the document's rank. Ranks come from a distributed range sort over
-(source, size), so a source that holds most rows is spread over all tasks.
+Every source gets a target number of words. Within a source the documents stand in
+order of size, their expected copies are summed up from one random offset between 0
+and 1, and a document is taken once for every integer that the running sum passes.
+
+Most documents of a source expect equally many copies. As neighbours in the order are
+of similar size, the words taken then miss the target by less than the largest of
+these documents has. Larger ones, with at least ``LARGE`` of the target, expect a
+whole number of copies, so chance doesn't decide about them; the others make up for
+the difference. So every source comes within ``LARGE`` of its target, as far as its
+documents allow.
+
+Ranks come from a distributed range sort over (source, size), so a source that holds
+most rows is spread over all tasks.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -27,7 +29,10 @@ from .word_columns import count_between, row_key
 
 #: Random offsets are multiples of this, so that sums with whole expected copies stay exact.
 OFFSET_STEPS = 1 << 20
-OFFSETS = 16
+#: Share of the source's target from which a document's copies are a whole number.
+LARGE = 0.02
+#: Such documents also hold this share of the source's words, so there are at most a thousand per source.
+LEAST_LARGE = 0.001
 
 
 def word_count(text: Column) -> Column:
@@ -59,6 +64,21 @@ def cycling_weights(sources: list, cycle: tuple = (1, 2, 3)) -> dict:
     return {s: cycle[i % len(cycle)] for i, s in enumerate(ordered + [None] * (None in sources))}
 
 
+def whole_copies(large: list[int], words: int, target: float, most_copies: int) -> tuple[list[int], float]:
+    """Copies of each large document (sizes from the largest down), and the expected copies of the other documents.
+
+    Each large document takes the whole number of copies that keeps the running sum
+    nearest to its share. ``words`` counts the whole source.
+    """
+    rate, due, taken, copies = target / words if words else 0.0, 0.0, 0, []
+    for size in large:
+        due += rate * size
+        copies.append(min(max(round((due - taken) / size), 0), most_copies))
+        taken += copies[-1] * size
+    rest = words - sum(large)
+    return copies, min(max((target - taken) / rest, 0.0), most_copies) if rest else rate
+
+
 def mix_sources(docs: DataFrame, weights=cycling_weights, most_copies: int = 3, seed: int = 20) -> DataFrame:
     """Add to every document how many copies of it the mix takes.
 
@@ -72,11 +92,11 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, most_copies: int = 3,
     """
     spark = docs.sparkSession
     work = fresh_work_dir(spark, "source-mix")
-    sized = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", row_key(docs).alias("row_key"),
+    counted = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "source", row_key(docs).alias("row_key"),
                         word_count(F.col("text")).alias("size"))
     order = ["source", "size", "doc_id", "row_key"]
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sized.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
+    counted.repartitionByRange(parts, *order).sortWithinPartitions(*order) \
         .withColumn("part", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()) \
         .write.parquet(f"{work}/ordered")
     ordered = spark.read.parquet(f"{work}/ordered")
@@ -86,32 +106,30 @@ def mix_sources(docs: DataFrame, weights=cycling_weights, most_copies: int = 3,
     by_source = pieces.groupBy("source").agg(F.sum("words").alias("words")).collect()
     sizes = {r["source"]: r["words"] for r in by_source}
     targets = source_targets(sizes, weights(list(sizes)), most_copies)
-    rates = spark.createDataFrame(
-        [(s, sizes[s], float(targets[s]), targets[s] / sizes[s] if sizes[s] else 0.0) for s in sizes],
-        "source string, source_size bigint, target double, rate double")
+    goals = spark.createDataFrame([(s, sizes[s], float(targets[s])) for s in sizes], "of_source string, source_size bigint, target double")
+    sized = ordered.join(goals, F.col("source").eqNullSafe(F.col("of_source")))
+    large = defaultdict(list)
+    for r in sized.where((F.col("size") >= LARGE * F.col("target")) & (F.col("size") >= LEAST_LARGE * F.col("source_size"))
+                         & (F.col("size") > 0)).select("source", "size", "row").collect():
+        large[r["source"]].append((-r["size"], r["row"]))
+    whole, rates = [], []
+    for s in sizes:
+        rows = sorted(large[s])
+        copies, rate = whole_copies([-size for size, _ in rows], sizes[s], targets[s], most_copies)
+        whole += [(row, n) for (_, row), n in zip(rows, copies)]
+        rates.append((s, rate))
+    whole = spark.createDataFrame(whole, "row bigint, whole bigint")
+    rates = spark.createDataFrame(rates, "rate_source string, rate double")
     earlier = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = pieces.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))).alias("p") \
-        .join(rates.alias("r"), F.col("p.source").eqNullSafe(F.col("r.source"))) \
-        .select(F.col("p.source").alias("of_source"), F.col("part").alias("of_part"), "before", "first_row",
-                "source_size", "target", "rate")
-    ranked = ordered.join(starts, (F.col("part") == F.col("of_part")) & F.col("source").eqNullSafe(F.col("of_source"))) \
-        .withColumn("rank", F.col("before") + F.col("row") - F.col("first_row"))
-
-    def copies(offset: Column) -> Column:
-        return F.floor(F.col("rate") * (F.col("rank") + 1) + offset) - F.floor(F.col("rate") * F.col("rank") + offset)
-
-    def turn(i: int) -> Column:
-        step = F.xxhash64(F.lit(seed), "source") + F.lit(i * OFFSET_STEPS // OFFSETS)
-        return F.pmod(step, F.lit(OFFSET_STEPS)) / F.lit(OFFSET_STEPS)
-
-    tried = ranked.groupBy("source").agg(F.first("target").alias("goal"), *(
-        F.sum(F.col("size") * copies(turn(i))).alias(f"taken_{i}") for i in range(OFFSETS)))
-    best = tried.select(F.col("source").alias("best_source"), F.array_min(F.array(*(
-        F.struct(F.abs(F.col(f"taken_{i}") - F.col("goal")).alias("miss"), turn(i).alias("offset"))
-        for i in range(OFFSETS)))).getField("offset").alias("offset"))
-    offsets = spark.createDataFrame(best.collect(), best.schema)
-    return ranked.join(offsets, F.col("source").eqNullSafe(F.col("best_source"))).select(
-        "doc_id", "row_key", "source", "size", "source_size", "target", copies(F.col("offset")).alias("copies"))
+    starts = pieces.withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))) \
+        .join(rates, F.col("source").eqNullSafe(F.col("rate_source"))) \
+        .select(F.col("source").alias("start_source"), F.col("part").alias("start_part"), "before", "first_row", "rate")
+    rank = F.col("before") + F.col("row") - F.col("first_row")
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(OFFSET_STEPS)) / F.lit(OFFSET_STEPS)
+    passed = F.floor(F.col("rate") * (rank + 1) + offset) - F.floor(F.col("rate") * rank + offset)
+    return sized.join(starts, (F.col("part") == F.col("start_part")) & F.col("source").eqNullSafe(F.col("start_source"))) \
+        .join(whole, "row", "left") \
+        .select("doc_id", "row_key", "source", "size", "source_size", "target", F.coalesce("whole", passed).alias("copies"))
 
 
 def take_mix(docs: DataFrame) -> DataFrame:

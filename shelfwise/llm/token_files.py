@@ -1,19 +1,20 @@
 """Token-id files compressed by a Re-Pair grammar, with random access to documents.
 
 Documents are ordered by doc_id over range partitions, encoded, and packed
-into blocks of whole documents. In a block, pairs of neighbouring symbols that
-occur at least ``MIN_PAIRS`` times are replaced by new symbols, round after
-round, until a round finds none (or symbol numbers run out). A block stores
+into blocks of whole documents. In a block, pairs of neighbouring symbols are
+replaced by new symbols, the frequent ones first, until no pair occurs
+``MIN_PAIRS`` times (or symbol numbers run out). A block stores
 
-* ``sequence``: what is left of the ids, as unsigned 16 or 32-bit symbols,
+* ``alphabet``: the distinct ids, which are its first symbols,
+* ``sequence``: what is left of the text, as unsigned 16 or 32-bit symbols,
 * ``left`` and ``right``: the pair each new symbol stands for,
 * ``lengths``: the number of ids each new symbol expands to,
 * ``starts`` and ``n_tokens``: per document its first symbol and its ids.
 
-No pair spans two documents, so one document decodes from its own symbols
-(``read_document``), and ``lengths`` leads to a position inside it without
-decoding what comes before. Blocks are rows of a Parquet table, so they are
-written and read by Spark's committed writers on any storage.
+No pair spans two documents, so one document decodes from its own symbols.
+``lengths`` lead to any position inside it, and only the symbols that cover the ids
+asked for are expanded (``read_ids``). Blocks are rows of a Parquet table, so they
+are written and read by Spark's committed writers on any storage.
 """
 
 from __future__ import annotations
@@ -35,14 +36,17 @@ from ..catalog import Tables
 from ..session import fresh_work_dir
 from .words import doc_ranges, plain_strings, split_words, text_slices
 
-MIN_PAIRS = 512
+#: A rule takes 8 bytes and saves 2 with every pair it replaces, so fewer pairs don't pay for one.
+MIN_PAIRS = 5
+#: Least number of pairs in the first round; its new symbols then take part in later ones.
+FIRST_ROUNDS = (64,)
 END_ID = 1
 #: Text that goes into a block.
 BLOCK_BYTES = 12 << 20
-BLOCKS = ("shard int, block int, total bigint, symbols int, first_new bigint, doc_ids array<bigint>, n_tokens binary, "
+BLOCKS = ("shard int, block int, total bigint, symbols int, alphabet binary, doc_ids array<bigint>, n_tokens binary, "
           "starts binary, sequence binary, left binary, right binary, lengths binary")
 DIGESTS = "shard int, block int, place int, doc_id bigint, inside bigint, n_tokens bigint, ids_crc32 bigint"
-_BLOCK_TYPES = {"shard": pa.int32(), "block": pa.int32(), "total": pa.int64(), "symbols": pa.int32(), "first_new": pa.int64(),
+_BLOCK_TYPES = {"shard": pa.int32(), "block": pa.int32(), "total": pa.int64(), "symbols": pa.int32(), "alphabet": pa.binary(),
                 "doc_ids": pa.list_(pa.int64())} | {c: pa.binary() for c in (
                     "n_tokens", "starts", "sequence", "left", "right", "lengths")}
 
@@ -161,24 +165,48 @@ def expand(symbols: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ids: np.n
     return ids[expand_ranges(starts[symbols], sizes[symbols])]
 
 
-def _frequent_pairs(symbols: np.ndarray, inside: np.ndarray, width: int, least: int, room: int):
-    """Pairs that occur often, no symbol being left in one and right in another, so that none overlap."""
+#: Up to this many pairs are chosen one by one, which finds more of them that fit together.
+CHOSEN_SINGLY = 20_000
+
+
+def _fitting_pairs(left: np.ndarray, right: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Which pairs to replace in one round, so that no symbol is left in one and right in another and none overlap."""
+    if len(left) > CHOSEN_SINGLY:
+        # A symbol takes the side on which it occurs more often.
+        size = int(max(left.max(), right.max())) + 1
+        is_left = np.bincount(left, counts, size) >= np.bincount(right, counts, size)
+        return is_left[left] & ~is_left[right]
+    fits = np.zeros(len(left), bool)
+    side: dict[int, bool] = {}
+    order = np.argsort(-counts, kind="stable")
+    for i, a, b in zip(order.tolist(), left[order].tolist(), right[order].tolist()):
+        if a != b and not side.get(a, False) and side.get(b, True):
+            side[a], side[b] = False, True
+            fits[i] = True
+    return fits
+
+
+def _frequent_pairs(symbols: np.ndarray, inside: np.ndarray, width: int, least: int, room: int) -> np.ndarray:
+    """Pairs that occur at least ``least`` times and don't overlap, at most ``room`` of them."""
     codes = (symbols[:-1].astype(np.uint32 if width == 16 else np.uint64) << width) | symbols[1:]
     codes = np.sort(codes[inside])
     cuts = np.flatnonzero(np.concatenate([[True], codes[1:] != codes[:-1], [True]])) if len(codes) else np.zeros(1, int)
     counts = np.diff(cuts)
-    often = np.flatnonzero(counts >= least)
-    often = often[np.argsort(-counts[often], kind="stable")]
-    side: dict[int, bool] = {}
-    chosen = []
-    for code in codes[cuts[:-1]][often].tolist():
-        a, b = code >> width, code & ((1 << width) - 1)
-        if a != b and not side.get(a, False) and side.get(b, True):
-            side[a], side[b] = False, True
-            chosen.append(code)
-            if len(chosen) == room:
-                break
-    return np.sort(np.array(chosen, codes.dtype))
+    often = counts >= least
+    pairs, counts = codes[cuts[:-1]][often], counts[often]
+    fits = _fitting_pairs((pairs >> width).astype(np.int64), (pairs & ((1 << width) - 1)).astype(np.int64), counts)
+    pairs, counts = pairs[fits], counts[fits]
+    if len(pairs) > room:
+        pairs = pairs[np.argsort(-counts, kind="stable")[:room]]
+    return np.sort(pairs)
+
+
+def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct ids in order, and the place of every id among them."""
+    if not len(ids) or int(ids.max()) >= 1 << 22:
+        return np.unique(ids, return_inverse=True)
+    present = np.bincount(ids) > 0
+    return np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
 
 
 def compress(ids: np.ndarray, counts: np.ndarray, least: int = MIN_PAIRS) -> dict:
@@ -188,22 +216,25 @@ def compress(ids: np.ndarray, counts: np.ndarray, least: int = MIN_PAIRS) -> dic
     Equal neighbours (``a a``) are left to pairs that contain them once merged
     with others. Ids from 0 to 2**32 - 1 round-trip.
     """
-    first_new = int(ids.max()) + 1 if len(ids) else 0
-    width = 16 if first_new < 1 << 16 else 32
+    alphabet, symbols = _alphabet(ids)
+    made = len(alphabet)
+    width = 16 if made <= 1 << 15 else 32
     kind = np.uint16 if width == 16 else np.uint32
-    symbols = ids.astype(kind)
+    symbols = symbols.astype(kind)
     ends = np.zeros(len(ids), bool)
     filled = counts[counts > 0]
     ends[np.cumsum(filled) - 1] = True
     lefts, rights = [], []
-    made = first_new
+    bounds = [max(least, n) for n in FIRST_ROUNDS]
     while len(symbols) > 1 and made < 1 << width:
-        pairs = _frequent_pairs(symbols, ~ends[:-1], width, least, (1 << width) - made)
+        bound = bounds.pop(0) if bounds else least
+        pairs = _frequent_pairs(symbols, ~ends[:-1], width, bound, (1 << width) - made)
         if not len(pairs):
-            break
+            if bound == least:
+                break
+            continue
         left, right = (pairs >> width).astype(kind), (pairs & ((1 << width) - 1)).astype(kind)
-        top = int(symbols.max()) + 1
-        is_left, is_right = np.zeros(top, bool), np.zeros(top, bool)
+        is_left, is_right = np.zeros(made, bool), np.zeros(made, bool)
         is_left[left], is_right[right] = True, True
         at = np.flatnonzero(is_left[symbols[:-1]] & is_right[symbols[1:]] & ~ends[:-1])
         codes = (symbols[at].astype(pairs.dtype) << width) | symbols[at + 1]
@@ -224,37 +255,58 @@ def compress(ids: np.ndarray, counts: np.ndarray, least: int = MIN_PAIRS) -> dic
     per_doc = np.zeros(len(counts), np.int64)
     per_doc[counts > 0] = np.diff(np.concatenate([[0], np.flatnonzero(ends) + 1]))
     starts[1:] = np.cumsum(per_doc)
-    lengths = rule_lengths(left, right, first_new)
-    return {"total": len(ids), "symbols": width, "first_new": first_new, "n_tokens": counts.astype(np.int64).tobytes(),
-            "starts": starts.tobytes(), "sequence": symbols.tobytes(), "left": left.tobytes(),
-            "right": right.tobytes(), "lengths": lengths.tobytes()}
+    return {"total": len(ids), "symbols": width, "alphabet": alphabet.astype(np.uint32).tobytes(),
+            "n_tokens": counts.astype(np.int64).tobytes(), "starts": starts.tobytes(), "sequence": symbols.tobytes(),
+            "left": left.tobytes(), "right": right.tobytes(),
+            "lengths": rule_lengths(left, right, len(alphabet)).tobytes()}
 
 
 def rule_lengths(left: np.ndarray, right: np.ndarray, first_new: int) -> np.ndarray:
     """How many ids each new symbol expands to."""
-    lengths: list[int] = []
+    lengths: list[int] = [1] * first_new
     for a, b in zip(left.tolist(), right.tolist()):
-        lengths.append((lengths[a - first_new] if a >= first_new else 1)
-                       + (lengths[b - first_new] if b >= first_new else 1))
-    return np.array(lengths, np.int64)
-
-
-def read_document(block: dict, place: int | None = None) -> np.ndarray:
-    """Ids of the document at ``place`` in a block, or of the whole block."""
-    kind = np.uint16 if block["symbols"] == 16 else np.uint32
-    sequence = np.frombuffer(block["sequence"], kind)
-    if place is not None:
-        starts = np.frombuffer(block["starts"], np.int64)
-        sequence = sequence[starts[place]:starts[place + 1]]
-    first_new = block["first_new"]
-    left, right = (np.frombuffer(block[c], kind).tolist() for c in ("left", "right"))
-    rules: list[list[int]] = []
-    for a, b in zip(left, right):
-        rules.append((rules[a - first_new] if a >= first_new else [a])
-                     + (rules[b - first_new] if b >= first_new else [b]))
-    sizes = np.concatenate([np.ones(first_new, np.int64), np.frombuffer(block["lengths"], np.int64)])
-    ids = np.concatenate([np.arange(first_new), np.array([i for r in rules for i in r], np.int64)])
-    return expand(sequence, doc_ranges(sizes)[:-1], sizes, ids).astype(np.uint32)
+        lengths.append(lengths[a] + lengths[b])
+    return np.array(lengths[first_new:], np.uint32)
+
+
+class Grammar:
+    """The symbols of a stored block."""
+
+    def __init__(self, block: dict):
+        kind = np.uint16 if block["symbols"] == 16 else np.uint32
+        self.sequence, self.left, self.right = (np.frombuffer(block[c], kind) for c in ("sequence", "left", "right"))
+        self.alphabet = np.frombuffer(block["alphabet"], np.uint32)
+        self.starts = np.frombuffer(block["starts"], np.int64)
+        self.sizes = np.concatenate([np.ones(len(self.alphabet), np.int64), np.frombuffer(block["lengths"], np.uint32)])
+
+
+def read_ids(block: dict, place: int, start: int = 0, stop: int | None = None) -> np.ndarray:
+    """Ids ``start`` to ``stop`` of the document at ``place`` in a block; only rules that cover them are expanded."""
+    g = Grammar(block)
+    symbols = g.sequence[g.starts[place]:g.starts[place + 1]]
+    ends = np.cumsum(g.sizes[symbols])
+    total = int(ends[-1]) if len(ends) else 0
+    stop = total if stop is None else min(stop, total)
+    if start >= stop:
+        return np.zeros(0, np.uint32)
+    first, last = np.searchsorted(ends, [start, stop - 1], side="right")
+    skipped = int(ends[first - 1]) if first else 0
+    symbols = symbols[first:last + 1].astype(np.int64)
+    while (rules := symbols >= len(g.alphabet)).any():
+        at = np.flatnonzero(rules) + np.arange(int(rules.sum()))
+        rule = symbols[rules] - len(g.alphabet)
+        symbols = np.repeat(symbols, 1 + rules)
+        symbols[at], symbols[at + 1] = g.left[rule], g.right[rule]
+    return g.alphabet[symbols[start - skipped:stop - skipped]]
+
+
+def read_block(block: dict) -> np.ndarray:
+    """All ids of a block; every rule is expanded once."""
+    g = Grammar(block)
+    rules: list[list[int]] = [[i] for i in range(len(g.alphabet))]
+    for a, b in zip(g.left.tolist(), g.right.tolist()):
+        rules.append(rules[a] + rules[b])
+    return g.alphabet[expand(g.sequence, doc_ranges(g.sizes)[:-1], g.sizes, np.fromiter(chain.from_iterable(rules), np.int64))]
 
 
 def _encode_partition(tokenizer_json, end_id: int):
@@ -297,7 +349,7 @@ def _digest_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for i in range(batch.num_rows):
             block = batch.slice(i, 1).to_pylist()[0]
-            ids = read_document(block).astype("<u4")
+            ids = read_block(block).astype("<u4")
             counts = np.frombuffer(block["n_tokens"], np.int64)
             at = doc_ranges(counts)
             view = memoryview(ids).cast("B")

@@ -42,7 +42,8 @@ def broadcast_if_bounded(lookup: DataFrame) -> DataFrame:
 
 
 def row_key(docs: DataFrame) -> Column:
-    """One number for a document's doc_id, text and source (if it has one), nulls included."""
-    parts = [docs["doc_id"].cast("string"), docs["text"].cast("string")]
-    parts += [docs["source"].cast("string")] if "source" in docs.columns else []
-    return F.xxhash64(*(x for p in parts for x in (p.isNull(), p)))
+    """One number for all values of a row, nulls included."""
+    def plain(name: str, kind: str) -> Column:
+        column = docs[f"`{name}`"]
+        return F.to_json(column) if "map<" in kind else column
+    return F.xxhash64(*(x for name, kind in docs.dtypes for x in (docs[f"`{name}`"].isNull(), plain(name, kind))))
