@@ -1,13 +1,15 @@
 """Exact top-k inner-product search over an impact-ordered index.
 
 Components are quantised to the integers ``floor(256 * x)``, the impacts. The
-index holds blocks of vectors whose postings are cut into segments of similar
-absolute impact. A block adds segments to the scores of all its queries at
-once, the highest impacts first. What the segments left out can still
-contribute is bounded by the length of the query times the length of the rest
-of the vector (Cauchy-Schwarz). Vectors whose upper bound is below the k-th
-best lower bound are proven non-members. Processing stops once few possible
-members are left, and only those get their exact integer score.
+index holds blocks of vectors. The postings of a block, one per vector and
+component, are stored in segments of falling absolute impact. Each segment comes
+with the length of what every vector has left in later ones. A search adds segments
+to the scores of a block of queries in this order. What later segments can still
+contribute is at most the length of the query times the length left in the vector
+(Cauchy-Schwarz). Vectors whose upper bound is below the k-th best lower bound are
+proven non-members. Once few possible members are left, later segments are not
+read any more, and the possible members get their exact integer score from the
+stored vectors.
 
 Queries travel in blocks to all index blocks, and every pair of blocks returns
 at most k rows a query. No result depends on the layout.
@@ -37,9 +39,11 @@ ENOUGH = 0.02
 #: Integers up to this size are exact in double precision.
 EXACT = float(1 << 53)
 
-INDEX = "block bigint, dimensions int, ids binary, is_query binary, impacts binary"
+INDEX = ("block bigint, dimensions int, ids binary, is_query binary, impacts binary, "
+         "segments array<struct<places: binary, impacts: binary, left: binary>>")
 _INDEX_TYPES = {"block": pa.int64(), "dimensions": pa.int32(), "ids": pa.binary(), "is_query": pa.binary(),
-                "impacts": pa.binary()}
+                "impacts": pa.binary(),
+                "segments": pa.list_(pa.struct([(c, pa.binary()) for c in ("places", "impacts", "left")]))}
 QUERIES = "q_dimensions int, q_ids binary, q_blocks binary, q_places binary, q_impacts binary"
 _QUERY_TYPES = {"q_dimensions": pa.int32(), "q_ids": pa.binary(), "q_blocks": pa.binary(), "q_places": pa.binary(),
                 "q_impacts": pa.binary()}
@@ -50,6 +54,38 @@ def _row(types: dict[str, pa.DataType], *values) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types.values())], names=list(types))
 
 
+def pack(values: np.ndarray) -> bytes:
+    """Whole numbers as 16-bit integers if they fit, else in double precision."""
+    small = not values.size or np.abs(values).max() < 1 << 15
+    return values.astype(np.int16 if small else np.float64).tobytes()
+
+
+def unpack(packed: bytes, count: int) -> np.ndarray:
+    """``count`` numbers that ``pack`` wrote."""
+    return np.frombuffer(packed, np.int16 if len(packed) == 2 * count else np.float64).astype(np.float64)
+
+
+def posting_segments(vectors: np.ndarray) -> list[dict[str, bytes]]:
+    """Postings of a block by falling absolute impact, in segments of about equal length; zeros have none.
+
+    ``places`` number the components of all vectors in turn, and ``left`` is the
+    length of each vector's components in later segments.
+    """
+    flat = vectors.ravel()
+    order = np.argsort(-np.abs(flat), kind="stable")[:np.count_nonzero(flat)]
+    squares = (vectors ** 2).sum(axis=1)
+    segments = []
+    for places in np.array_split(order, SEGMENTS):
+        squares -= np.bincount(places // max(vectors.shape[1], 1), flat[places] ** 2, len(vectors))
+        segments.append({"places": places.astype(np.uint32).tobytes(), "impacts": pack(flat[places]),
+                         "left": np.sqrt(np.maximum(squares, 0)).tobytes()})
+    return segments
+
+
+def _block_row(number: int, dimensions: int, ids: np.ndarray, asks: np.ndarray, vectors: np.ndarray) -> pa.RecordBatch:
+    return _row(_INDEX_TYPES, number, dimensions, ids.tobytes(), asks.tobytes(), pack(vectors), posting_segments(vectors))
+
+
 def _build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 32
     waiting: dict[int, list[tuple]] = {}
@@ -70,12 +106,12 @@ def _build_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             while sum(len(w[0]) for w in waiting[int(d)]) >= BLOCK_VECTORS:
                 merged = [np.concatenate(x) for x in zip(*waiting[int(d)])]
                 waiting[int(d)] = [tuple(x[BLOCK_VECTORS:] for x in merged)]
-                yield _row(_INDEX_TYPES, number, d, *(x[:BLOCK_VECTORS].tobytes() for x in merged))
+                yield _block_row(number, d, *(x[:BLOCK_VECTORS] for x in merged))
                 number += 1
     for d, parts in waiting.items():
         merged = [np.concatenate(x) for x in zip(*parts)]
         if len(merged[0]):
-            yield _row(_INDEX_TYPES, number, d, *(x.tobytes() for x in merged))
+            yield _block_row(number, d, *merged)
             number += 1
 
 
@@ -91,7 +127,7 @@ def _build_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         for r in batch.to_pylist():
             d = r["dimensions"]
             places = np.flatnonzero(np.frombuffer(r["is_query"], bool))
-            impacts = np.frombuffer(r["impacts"], np.float64).reshape(-1, d) if d else np.zeros((len(r["ids"]) // 8, 0))
+            impacts = unpack(r["impacts"], len(r["ids"]) // 8 * d).reshape(len(r["ids"]) // 8, d)
             waiting.setdefault(d, []).append((np.frombuffer(r["ids"], np.int64)[places],
                                               np.full(len(places), r["block"]), places, impacts[places]))
             if sum(len(w[0]) for w in waiting[d]) >= BLOCK_QUERIES:
@@ -100,31 +136,29 @@ def _build_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield from flush(d)
 
 
-def possible_members(queries: np.ndarray, vectors: np.ndarray, barred: np.ndarray, k: int) -> np.ndarray:
-    """(query, vector) pairs that the processed segments cannot rule out of the top k.
+def possible_members(queries: np.ndarray, segments: list[dict[str, bytes]], barred: np.ndarray, k: int) -> tuple[np.ndarray, int]:
+    """(query, vector) pairs that can't be ruled out of the top k, and the number of segments read to find them.
 
     ``barred`` marks pairs that are out of the question. A query with at most k
     vectors keeps them all.
     """
-    strength = np.abs(vectors)
-    edges = np.unique(np.quantile(strength, np.linspace(0, 1, SEGMENTS + 1)[1:-1])) if vectors.size else np.zeros(0)
-    upper = np.inf
-    scores = np.zeros((len(queries), len(vectors)))
+    possible, (n_queries, n_vectors) = ~barred, barred.shape
+    if n_vectors <= k:
+        return possible, 0
+    scores = np.zeros((n_queries, n_vectors))
     length = np.sqrt((queries ** 2).sum(axis=1))[:, None]
-    possible = ~barred
-    if len(vectors) <= k:
-        return possible
-    for lower in [*edges[::-1], -1.0]:
-        scores += queries @ np.where((strength > lower) & (strength <= upper), vectors, 0).T
-        upper = lower
-        rest = np.sqrt((np.where(strength <= lower, vectors, 0) ** 2).sum(axis=1))[None, :]
-        slack = length * rest * (1 + 1e-9) + 1e-9 * (1 + np.abs(scores))
-        floor = np.where(barred, -np.inf, scores - slack)
-        least = np.partition(floor, -k, axis=1)[:, -k][:, None]
+    for n_read, segment in enumerate(segments, 1):
+        places = np.frombuffer(segment["places"], np.uint32)
+        part = np.zeros((n_vectors, queries.shape[1]))
+        part.ravel()[places] = unpack(segment["impacts"], len(places))
+        scores += queries @ part.T
+        # Sums of rounded squares may be off by a little more than a rounded score.
+        slack = length * (np.frombuffer(segment["left"]) + 1e-6)[None, :] * (1 + 1e-6) + 1e-9 * (1 + np.abs(scores))
+        least = np.partition(np.where(barred, -np.inf, scores - slack), -k, axis=1)[:, -k][:, None]
         possible = ~barred & (scores + slack >= least)
         if possible.mean() <= ENOUGH:
-            break
-    return possible
+            return possible, n_read
+    return possible, len(segments)
 
 
 def _exact_scores(queries: np.ndarray, vectors: np.ndarray) -> list[int] | np.ndarray:
@@ -138,12 +172,12 @@ def _search(k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         for i in range(batch.num_rows):
             r = batch.slice(i, 1).to_pylist()[0]
             ids, q_ids, q_blocks, q_places = (np.frombuffer(r[c], np.int64) for c in ("ids", "q_ids", "q_blocks", "q_places"))
-            vectors = np.frombuffer(r["impacts"], np.float64).reshape(len(ids), -1)
+            vectors = unpack(r["impacts"], len(ids) * r["dimensions"]).reshape(len(ids), -1)
             queries = np.frombuffer(r["q_impacts"], np.float64).reshape(len(q_ids), -1)
             barred = np.zeros((len(q_ids), len(ids)), bool)
             own = np.flatnonzero(q_blocks == r["block"])
             barred[own, q_places[own]] = True
-            q, v = np.nonzero(possible_members(queries, vectors, barred, k))
+            q, v = np.nonzero(possible_members(queries, r["segments"], barred, k)[0])
             scores = np.concatenate([_exact_scores(queries[q[s:s + 65536]], vectors[v[s:s + 65536]])
                                      for s in range(0, len(q), 65536)] or [np.zeros(0, np.int64)])
             order = np.lexsort((ids[v], -scores, q))
