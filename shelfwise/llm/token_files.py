@@ -42,7 +42,7 @@ MIN_PAIRS = 5
 FIRST_ROUNDS = (64,)
 END_ID = 1
 #: Text that goes into a block.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 7 << 20
 BLOCKS = ("shard int, block int, total bigint, symbols int, alphabet binary, doc_ids array<bigint>, n_tokens binary, "
           "starts binary, sequence binary, left binary, right binary, lengths binary")
 DIGESTS = "shard int, block int, place int, doc_id bigint, inside bigint, n_tokens bigint, ids_crc32 bigint"
@@ -56,7 +56,7 @@ PLAIN = "^[a-z\u00df-\u00f6\u00f8-\u00ff]+$"
 LATIN = "^[a-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+$"
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 #: Words whose ids a Python worker keeps between tasks.
-KEPT_WORDS = 350_000
+KEPT_WORDS = 250_000
 _kept: dict[int, dict[str, list[int]]] = {}
 
 
@@ -206,7 +206,7 @@ def _alphabet(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(ids) or int(ids.max()) >= 1 << 22:
         return np.unique(ids, return_inverse=True)
     present = np.bincount(ids) > 0
-    return np.flatnonzero(present), (np.cumsum(present) - 1)[ids]
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[ids]
 
 
 def compress(ids: np.ndarray, counts: np.ndarray, least: int = MIN_PAIRS) -> dict:
@@ -316,7 +316,7 @@ def _encode_partition(tokenizer_json, end_id: int):
             for piece in text_slices(batch, BLOCK_BYTES):
                 encoder = encoder or WordEncoder(tokenizer_json.value)
                 counts, ids = encoder.encode(piece.column("text"))
-                ids = np.insert(ids, np.cumsum(counts), end_id)
+                ids = np.insert(ids.astype(np.uint32), np.cumsum(counts), end_id)
                 block = compress(ids, counts + 1)
                 row = {"shard": piece.column("shard")[0].as_py(), "block": number,
                        "doc_ids": piece.column("doc_id").to_pylist()} | block
