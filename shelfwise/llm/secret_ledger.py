@@ -5,15 +5,16 @@ content was scanned with which version of which rule, and what was found. A run
 scans only pairs it has not seen, once per content however many documents share
 it, appends them to the ledger, and joins findings back to all documents.
 
-All steps are DataFrame functions. Match positions come from the text pieces
-between matches: a match starts where the pieces and matches before it end.
+All steps are DataFrame functions. The ledger stores each match by its distance
+from the one before, and a running sum over a text's matches gives positions, so
+the work grows in proportion to the matches of a text.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import Tables
@@ -48,28 +49,21 @@ RULES = BASE_RULES + (
     Rule("repository_token", "gh[opsru]_[A-Za-z0-9]{36,}"),
 )
 
-SPANS = "array<struct<start:bigint,stop:bigint>>"
-LEDGER = f"blob string, scans array<struct<kind:string,version:int,spans:{SPANS}>>"
+#: Matches in order: characters since the match before, length, and whether the match is long enough to be reported.
+STEPS = "array<struct<skip:int,size:int,kept:boolean>>"
+LEDGER = f"blob string, scans array<struct<kind:string,version:int,steps:{STEPS}>>"
 
 
-def match_spans(text: Column, rule: Rule) -> Column:
-    """Start and end (exclusive, in code points) of all matches of a rule."""
+def match_steps(text: Column, rule: Rule) -> Column:
+    """All matches of a rule, each by its distance from the one before."""
     between = F.transform(F.split(text, rule.pattern, -1), F.char_length)
     matches = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), F.char_length)
     values = F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)), F.char_length)
-    steps = F.arrays_zip(between.alias("gap"), matches.alias("match"), values.alias("value"))
-    start = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast(SPANS).alias("spans"))
-
-    def advance(done: Column, step: Column) -> Column:
-        begin = done["at"] + step["gap"]
-        stop = begin + F.coalesce(step["match"], F.lit(0))
-        span = F.struct(begin.cast("bigint").alias("start"), stop.cast("bigint").alias("stop"))
-        kept = step["match"].isNotNull() & (step["value"] >= rule.least)
-        return F.struct(stop.cast("bigint").alias("at"),
-                        F.when(kept, F.array_append(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
-
-    found = F.aggregate(steps, start, advance, lambda done: done["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(F.array().cast(SPANS))
+    steps = F.transform(F.arrays_zip(between.alias("skip"), matches.alias("size"), values.alias("value")),
+                        lambda s: F.struct(s["skip"].alias("skip"), s["size"].alias("size"),
+                                           (s["value"] >= rule.least).alias("kept")))
+    found = F.filter(steps, lambda s: s["size"].isNotNull())
+    return F.when(text.rlike(rule.pattern), found).otherwise(F.array()).cast(STEPS)
 
 
 def scan_new_contents(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...] = RULES) -> None:
@@ -90,7 +84,7 @@ def scan_new_contents(docs: DataFrame, ledger_path: str, rules: tuple[Rule, ...]
 
     def scan(rule: Rule) -> Column:
         done = F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"),
-                        match_spans(F.col("text"), rule).alias("spans"))
+                        match_steps(F.col("text"), rule).alias("steps"))
         return F.when(~F.array_contains("seen", f"{rule.kind}@{rule.version}"), done)
 
     unseen.select("blob", F.array_compact(F.array(*map(scan, rules))).alias("scans")) \
@@ -109,11 +103,14 @@ def find_secrets(docs: DataFrame, ledger_path: str | None = None, rules: tuple[R
     path = ledger_path or fresh_work_dir(spark, "secret-ledger") + "/ledger"
     scan_new_contents(docs, path, rules)
     current = F.create_map(*(x for i, r in enumerate(rules) for x in (F.lit(f"{r.kind}@{r.version}"), F.lit(i))))
-    findings = spark.read.schema(LEDGER).parquet(path).select("blob", F.explode("scans").alias("s")) \
-        .withColumn("rule", current[F.concat_ws("@", "s.kind", "s.version")]).where("rule is not null") \
-        .select("blob", "rule", "s.kind", F.explode("s.spans").alias("span")).distinct() \
+    scans = spark.read.schema(LEDGER).parquet(path).select("blob", F.explode("scans").alias("s")) \
+        .withColumn("rule", current[F.concat_ws("@", "s.kind", "s.version")]) \
+        .where(F.col("rule").isNotNull() & (F.size("s.steps") > 0)).dropDuplicates(["blob", "rule"])
+    so_far = Window.partitionBy("blob", "rule").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    findings = scans.select("blob", "rule", "s.kind", F.posexplode("s.steps").alias("place", "step")) \
+        .withColumn("stop", F.sum(F.col("step.skip") + F.col("step.size")).over(so_far)).where("step.kept") \
         .groupBy("blob").agg(F.array_sort(F.collect_list(
-            F.struct(F.col("span.start").alias("start"), "rule", "kind", F.col("span.stop").alias("stop")))).alias("found"))
+            F.struct((F.col("stop") - F.col("step.size")).alias("start"), "rule", "kind", "stop"))).alias("found"))
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     paths = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.sha2(text, 256).alias("blob"))
     return paths.join(findings, "blob", "left").select(
