@@ -63,8 +63,9 @@ def full_refresh(spark: SparkSession, root: str, landing_dir: str, catalog, load
         return rows
     layer = ingest.RawLayer(spark, root)
     raw_paths = {t: current_version_path(spark, layer.table_path(t)) for t in RAW_FEEDS}
-    products = layers.build_product_layers(spark, root, raw_paths, extras, lookups)
-    sales = layers.build_sales_layers(spark, root, raw_paths, extras)
+    built = layers.build_together(layers.product_steps(spark, root, raw_paths, extras, lookups)
+                                  | layers.sales_steps(spark, root, raw_paths, extras))
+    products, sales = built["mart_unified_products"], built["mart_sales"]
     mart_report = publish(checks.mart_quality_report(products, sales), root, "mart_quality_report")
     publish(checks.build_status(mart_report), root, "build_status")
     return rows.unionByName(mart_report.select(F.lit("mart").alias("stage"), *mart_report.columns))

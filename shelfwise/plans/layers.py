@@ -3,12 +3,16 @@
 ``raw`` holds views of the stored raw feeds' files, which are listed anew by
 every query; ``staging`` holds views over them, so they show later changes of
 the tables they read; ``intermediate`` and ``marts`` hold stored tables, each written once
-and read back by the layers above it. Publishing again replaces every
+and read back by the layers above it. Tables that don't read each other are
+built at the same time. Publishing again replaces every
 relation and never appends.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,37 +85,72 @@ def publish_table(df: DataFrame, root: str, layer: str, name: str) -> DataFrame:
     return df.sparkSession.table(full)
 
 
-def build_product_layers(spark: SparkSession, root: str, raw_paths: dict[str, str], extras: dict[str, DataFrame],
-                         lookups: dict[str, DataFrame]) -> DataFrame:
-    """Publish the product models from staging to mart; returns the stored mart."""
+#: A relation's builder and the names of the relations it takes, in order.
+Steps = dict[str, tuple[Callable[..., DataFrame], tuple[str, ...]]]
+
+
+def build_together(steps: Steps, threads: int = 4) -> dict[str, DataFrame]:
+    """Build relations side by side, each once those it reads are there.
+
+    ``steps`` lists relations after the ones they read. A relation that fails
+    stops only those that read it; its error is raised once all others are built.
+    """
+    running: dict[str, Future] = {}
+    with ThreadPoolExecutor(threads) as pool:
+        for name, (build, reads) in steps.items():
+            inputs = [running[r] for r in reads]
+            running[name] = pool.submit(lambda build=build, inputs=inputs: build(*(i.result() for i in inputs)))
+    return {name: result.result() for name, result in running.items()}
+
+
+def _stored(root: str, layer: str, name: str, model: Callable[..., DataFrame], *given: DataFrame) -> Callable[..., DataFrame]:
+    """A builder that stores what a model makes of the relations it reads and of given tables."""
+    return lambda *inputs: publish_table(model(*inputs, *given), root, layer, name)
+
+
+def product_steps(spark: SparkSession, root: str, raw_paths: dict[str, str], extras: dict[str, DataFrame],
+                  lookups: dict[str, DataFrame]) -> Steps:
+    """Publish the product views and say how the stored product tables are built on them."""
     ensure_layers(spark, root)
     cos_raw = register_raw(spark, "cosmetics_feed", raw_paths["cosmetics_feed"])
     skc_raw = register_raw(spark, "skincare_feed", raw_paths["skincare_feed"])
     publish_view(spark, STAGING, "stg_cosmetics_products", STG_COSMETICS_PRODUCTS_VIEW.format(src=cos_raw))
     publish_view(spark, STAGING, "stg_skincare_products", STG_SKINCARE_PRODUCTS_VIEW.format(src=skc_raw))
-    cos = publish_table(
-        models.int_cosmetics_enrichment(spark.table(cos_raw), extras["cosmetics_extra"]),
-        root, INTERMEDIATE, "int_cosmetics_enrichment",
-    )
-    skc = publish_table(
-        models.int_skincare_enrichment(spark.table(skc_raw), extras["skincare_extra"], lookups["brand_patterns"]),
-        root, INTERMEDIATE, "int_skincare_enrichment",
-    )
-    publish_table(models.int_cosmetics_pre_mart(cos, lookups["cosmetics_labels"]), root, INTERMEDIATE,
-                  "int_cosmetics_pre_mart")
-    publish_table(models.int_skincare_pre_mart(skc, lookups["skincare_labels"]), root, INTERMEDIATE,
-                  "int_skincare_pre_mart")
-    return publish_table(models.mart_unified_products(cos, skc), root, MARTS, "mart_unified_products")
+    cos, skc = "int_cosmetics_enrichment", "int_skincare_enrichment"
+    return {
+        cos: (_stored(root, INTERMEDIATE, cos, models.int_cosmetics_enrichment, spark.table(cos_raw),
+                      extras["cosmetics_extra"]), ()),
+        skc: (_stored(root, INTERMEDIATE, skc, models.int_skincare_enrichment, spark.table(skc_raw),
+                      extras["skincare_extra"], lookups["brand_patterns"]), ()),
+        "mart_unified_products": (_stored(root, MARTS, "mart_unified_products", models.mart_unified_products), (cos, skc)),
+        "int_cosmetics_pre_mart": (_stored(root, INTERMEDIATE, "int_cosmetics_pre_mart", models.int_cosmetics_pre_mart,
+                                           lookups["cosmetics_labels"]), (cos,)),
+        "int_skincare_pre_mart": (_stored(root, INTERMEDIATE, "int_skincare_pre_mart", models.int_skincare_pre_mart,
+                                          lookups["skincare_labels"]), (skc,)),
+    }
+
+
+def sales_steps(spark: SparkSession, root: str, raw_paths: dict[str, str], extras: dict[str, DataFrame]) -> Steps:
+    """Publish the sales view and say how the stored sales tables are built."""
+    ensure_layers(spark, root)
+    sales_raw = register_raw(spark, "sales_feed", raw_paths["sales_feed"])
+    staged = spark.table(publish_view(spark, STAGING, "stg_sales_data", STG_SALES_DATA_VIEW.format(src=sales_raw)))
+    return {
+        "int_sales_enrichment": (_stored(root, INTERMEDIATE, "int_sales_enrichment", models.int_sales_enrichment,
+                                         spark.table(sales_raw), extras["sales_extra"]), ()),
+        "mart_sales": (_stored(root, MARTS, "mart_sales", models.mart_sales, staged), ()),
+    }
+
+
+def build_product_layers(spark: SparkSession, root: str, raw_paths: dict[str, str], extras: dict[str, DataFrame],
+                         lookups: dict[str, DataFrame]) -> DataFrame:
+    """Publish the product models from staging to mart; returns the stored mart."""
+    return build_together(product_steps(spark, root, raw_paths, extras, lookups))["mart_unified_products"]
 
 
 def build_sales_layers(spark: SparkSession, root: str, raw_paths: dict[str, str], extras: dict[str, DataFrame]) -> DataFrame:
     """Publish the sales models; the supplementary feed reaches only the enriched table."""
-    ensure_layers(spark, root)
-    sales_raw = register_raw(spark, "sales_feed", raw_paths["sales_feed"])
-    staged = spark.table(publish_view(spark, STAGING, "stg_sales_data", STG_SALES_DATA_VIEW.format(src=sales_raw)))
-    publish_table(models.int_sales_enrichment(spark.table(sales_raw), extras["sales_extra"]), root, INTERMEDIATE,
-                  "int_sales_enrichment")
-    return publish_table(models.mart_sales(staged), root, MARTS, "mart_sales")
+    return build_together(sales_steps(spark, root, raw_paths, extras))["mart_sales"]
 
 
 PUBLISHED = (
@@ -161,6 +200,5 @@ def sales_mart_build_job(spark, tables_dir: str) -> DataFrame:
 def layer_materialize_job(spark, tables_dir: str) -> DataFrame:
     raw_paths, extras, lookups = _given(spark, tables_dir)
     root = fresh_work_dir(spark, "layers")
-    build_product_layers(spark, root, raw_paths, extras, lookups)
-    build_sales_layers(spark, root, raw_paths, extras)
+    build_together(product_steps(spark, root, raw_paths, extras, lookups) | sales_steps(spark, root, raw_paths, extras))
     return published_relations(spark)

@@ -2,6 +2,9 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.sql import functions as F
+
 from shelfwise.plans import checks, flows, layers, models
 from shelfwise.sources import ingest, store
 from tests.oracle import _rows
@@ -54,6 +57,16 @@ def test_second_build_stores_tables_under_its_own_root(spark, sf001, tmp_path):
         assert _rows(map(tuple, stored.collect())) == _rows(map(tuple, expected.collect()))
 
 
+def test_failed_table_stops_only_its_readers(spark, sf001, tmp_path):
+    raw, extras, lookups = layers._given(spark, sf001)
+    lookups["brand_patterns"] = lookups["brand_patterns"].withColumn("pattern", F.raise_error(F.lit("unreadable patterns")))
+    root = tmp_path / "wh"
+    with pytest.raises(Exception, match="unreadable patterns"):
+        layers.build_product_layers(spark, str(root), raw, extras, lookups)
+    stored = {p.parent.name for p in root.glob("*.db/*/_SUCCESS")}
+    assert stored == {"int_cosmetics_enrichment", "int_cosmetics_pre_mart"}
+
+
 def test_only_errors_fail_a_build(spark):
     schema = "severity string, success boolean"
     warned = spark.createDataFrame([("warn", False), ("error", True)], schema)
