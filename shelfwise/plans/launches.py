@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..functions.text import tidy_text
 from ..operators.joins import substring_pairs
+from ..session import fresh_work_dir
 from . import models
 from .insights import SKIN_TYPES, with_tokens
 
@@ -83,3 +84,53 @@ def sales_by_skin_type_job(spark, tables_dir: str) -> DataFrame:
 
 def launch_scorecard_job(spark, tables_dir: str) -> DataFrame:
     return launch_scorecard(models.int_cosmetics_pre_mart_job(spark, tables_dir), Tables(spark, tables_dir).risk_ingredients)
+
+
+def _exact_mean(column: str) -> Column:
+    """Mean from an exact decimal sum, so that it doesn't depend on the order of rows."""
+    return F.try_divide(F.sum(F.col(column).try_cast("decimal(38,12)")).cast("double"), F.count(column))
+
+
+def ingredient_combinations(products: DataFrame, percent: int = 5, largest: int = 4) -> DataFrame:
+    """Sets of two to ``largest`` ingredients that at least ``percent`` of all products contain together.
+
+    ``lift`` compares how often the ingredients meet with how often they would if
+    products chose them independently. Sets grow by one ingredient at a time and
+    only from sets that are frequent themselves, since no larger set is more frequent
+    than its parts. Their number depends on the length of lists, not on the number
+    of products.
+    """
+    spark = products.sparkSession
+    work = fresh_work_dir(spark, "combinations")
+    lists = with_tokens(products).select(
+        F.coalesce(F.array_sort(F.array_distinct("tokens")), F.array().cast("array<string>")).alias("rest"),
+        _number("rank").alias("rank"), _number("price").alias("price"))
+    total = lists.count()
+
+    def frequent(n: Column) -> Column:
+        return 100 * n >= percent * total
+
+    singles = lists.select(F.explode("rest").alias("ingredient")).groupBy("ingredient").agg(F.count(F.lit(1)).alias("n")) \
+        .where(frequent(F.col("n"))).collect()  # at most 100 / percent times the mean length of a list
+    names = F.lit([s["ingredient"] for s in singles]).cast("array<string>")
+    share = F.map_from_arrays(names, F.lit([s["n"] / total for s in singles]).cast("array<double>"))
+
+    grown = lists.select(F.array().cast("array<string>").alias("ingredients"), F.array_intersect("rest", names).alias("rest"),
+                         "rank", "price")
+    for size in range(1, largest + 1):
+        grown = grown.select("ingredients", "rest", "rank", "price", F.posexplode("rest").alias("place", "next")).select(
+            F.array_append("ingredients", F.col("next")).alias("ingredients"),
+            F.slice("rest", F.col("place") + 2, F.size("rest")).alias("rest"), "rank", "price")
+        if size > 1:
+            grown.groupBy("ingredients").agg(F.count(F.lit(1)).alias("n_products"), _exact_mean("rank").alias("mean_rank"),
+                                             F.avg("price").alias("mean_price")) \
+                .where(frequent(F.col("n_products"))).write.parquet(f"{work}/size={size}")
+            grown = grown.join(spark.read.parquet(f"{work}/size={size}").select("ingredients"), "ingredients")
+    by_chance = F.aggregate("ingredients", F.lit(1.0), lambda product, i: product * share[i])
+    return spark.read.parquet(*(f"{work}/size={size}" for size in range(2, largest + 1))).select(
+        "ingredients", "n_products", (F.col("n_products") / total / by_chance).alias("lift"), "mean_rank", "mean_price")
+
+
+def launch_combinations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = Tables(spark, tables_dir)
+    return ingredient_combinations(models.int_cosmetics_enrichment(t.cosmetics_feed, t.cosmetics_extra))

@@ -71,3 +71,23 @@ SELECT s.category, s.ingredient, s.n_products, s.mean_rank, c.mean_rank AS categ
                  WHERE contains(s.ingredient, lower(r.ingrediente))), []) AS risks
 FROM scores s JOIN categories c ON s.category IS NOT DISTINCT FROM c.category
 """
+
+LAUNCH_COMBINATIONS_SQL = f"""
+WITH products AS (
+  SELECT row_number() OVER () AS id, CASE WHEN NOT isnan(rank) THEN rank END AS rank, price, list_distinct({TOKENS_SQL}) AS tokens
+  FROM ({COSMETICS_ENRICHED_SQL})
+),
+least AS (SELECT count(*) AS total, count(*) / 20 AS n FROM products),
+held AS (SELECT id, unnest(tokens) AS i FROM products),
+singles AS (SELECT i, count(*) AS n FROM held GROUP BY i HAVING count(*) >= (SELECT n FROM least)),
+kept AS MATERIALIZED (SELECT id, i, singles.n / total AS share FROM held JOIN singles USING (i), least),
+twos AS MATERIALIZED (SELECT a.id, [a.i, b.i] AS s, b.i AS last, a.share * b.share AS share FROM kept a JOIN kept b ON a.id = b.id AND a.i < b.i),
+threes AS MATERIALIZED (SELECT a.id, list_append(a.s, b.i) AS s, b.i AS last, a.share * b.share AS share
+           FROM twos a JOIN kept b ON a.id = b.id AND a.last < b.i),
+fours AS (SELECT a.id, list_append(a.s, b.i) AS s, b.i AS last, a.share * b.share AS share
+          FROM threes a JOIN kept b ON a.id = b.id AND a.last < b.i)
+SELECT s AS ingredients, count(*) AS n_products, count(*) / any_value(total) / any_value(share) AS lift,
+       CAST(sum(CAST(rank AS DECIMAL(38,12))) AS DOUBLE) / count(rank) AS mean_rank, avg(price) AS mean_price
+FROM (FROM twos UNION ALL FROM threes UNION ALL FROM fours) JOIN products USING (id), least
+GROUP BY s HAVING count(*) >= any_value(least.n)
+"""

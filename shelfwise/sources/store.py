@@ -56,6 +56,14 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(current_version_path(spark, path))
 
 
+def read_members(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest committed versions of all stored tables in a folder as one table; None if there are none."""
+    fs, hpath, _ = _fs(spark, path)
+    members = [s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+    current = [current_version_path(spark, m) for m in members if table_exists(spark, m)]
+    return spark.read.parquet(*current) if current else None
+
+
 def replace_table(df: DataFrame, path: str) -> int:
     """Replace a stored table (schema included) with ``df``; returns the rows written.
 

@@ -14,6 +14,7 @@ CASES = [
     (price_history.catalog_price_history_job, sql.CATALOG_PRICE_HISTORY_SQL),
     (launches.sales_by_skin_type_job, sql.SALES_BY_SKIN_TYPE_SQL),
     (launches.launch_scorecard_job, sql.LAUNCH_SCORECARD_SQL),
+    (launches.launch_combinations_job, sql.LAUNCH_COMBINATIONS_SQL),
 ]
 
 SALES = "sales_person string, country string, product string, date string, amount double, boxes_shipped bigint"
@@ -80,3 +81,12 @@ def test_file_correction_restates_its_months_only(spark, tmp_path):
         assert corrections.read_sales(spark, paths[0]).count() == 3
     with pytest.raises(ValueError):
         corrections.correct_file(fixed, "3.csv", *paths)
+
+
+def test_combinations_of_few_products(spark):
+    schema = "ingredients_list string, rank double, price bigint"
+    rows = [("Water,Salt,water", 4.0, 10), ("salt,WATER", float("nan"), None), ("oil,wax", None, 5), (None, 1.0, 1)]
+    products = spark.createDataFrame(rows, schema)
+    found = {tuple(r.ingredients): tuple(r)[1:] for r in launches.ingredient_combinations(products, percent=50).collect()}
+    assert found == {("salt", "water"): (2, 2.0, 4.0, 10.0)}
+    assert launches.ingredient_combinations(products.limit(0)).count() == 0
