@@ -10,6 +10,7 @@ committed files' Parquet footers, without a second read of the rows.
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 
@@ -79,3 +80,34 @@ def replace_table(df: DataFrame, path: str) -> int:
 def append_rows(df: DataFrame, path: str) -> None:
     """Append rows to a plain Parquet table; files appear only when the write commits."""
     df.write.mode("append").parquet(path)
+
+
+def append_file(df: DataFrame, path: str) -> None:
+    """Append few rows as one file that appears when it is complete, however many writers do so at once."""
+    fs, folder, jvm = _fs(df.sparkSession, path)
+    staging = jvm.org.apache.hadoop.fs.Path(folder, f"_new-{uuid.uuid4().hex}")
+    df.coalesce(1).write.parquet(staging.toString())
+    for part in fs.listStatus(staging):
+        name = part.getPath().getName()
+        if name.startswith("part-") and not fs.rename(part.getPath(), jvm.org.apache.hadoop.fs.Path(folder, name)):
+            raise OSError(f"cannot move {name} into {path}")
+    fs.delete(staging, True)
+
+
+def create_if_absent(spark: SparkSession, path: str) -> bool:
+    """Create an empty file; False if it is there already. Of several callers at once, one gets True."""
+    fs, hpath, jvm = _fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if fs.getScheme() == "file":  # Hadoop's local file system doesn't create files exclusively
+        try:
+            os.close(os.open(hpath.toUri().getPath(), os.O_CREAT | os.O_EXCL))
+            return True
+        except FileExistsError:
+            return False
+    try:
+        fs.create(hpath, False).close()
+        return True
+    except Exception:
+        if fs.exists(hpath):
+            return False
+        raise

@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 import tempfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,22 @@ def test_audit_append_ids_and_rejection(spark, folder):
     assert audit_log.read_log(spark, path).count() == 3
 
 
+def test_many_loads_write_one_log(spark, folder):
+    """Ids stay distinct and no row is lost, whoever comes first."""
+    path = os.path.join(folder, "log")
+
+    def load(i):
+        attempts = [audit_log.Attempt(f"t{i}", f"{k}.csv", k, "SUCCESS", None, AT) for k in range(3)]
+        return [r.id for r in audit_log.append_attempts(spark, path, attempts).collect()]
+
+    with ThreadPoolExecutor(8) as pool:
+        ids = list(pool.map(load, range(16)))
+    log = audit_log.read_log(spark, path).collect()
+    assert sorted(r.id for r in log) == sorted(sum(ids, [])) == list(range(1, 49))
+    assert len({(r.table_name, r.source_file) for r in log}) == 48
+    assert all(i == sorted(i) for i in ids)
+
+
 def test_catalog_statuses_and_old_table_kept(spark, folder):
     landing = os.path.join(folder, "landing")
     os.makedirs(landing)
