@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from shelfwise.operators import similarity as sim
@@ -75,3 +77,41 @@ def test_connected_components_on_a_chain(spark):
     got = {r["node"]: r["component"] for r in sim.connected_components(edges).collect()}
     assert all(got[f"n{i:03d}"] == "n000" for i in range(41))
     assert got["x2"] == "x1"
+
+
+def _nodes(spark, sets):
+    rows = [(f"set{i:04d}", sorted(s), len(s)) for i, s in enumerate(sets)]
+    return spark.createDataFrame(rows, "set_id string, tokens array<string>, size int")
+
+
+@pytest.mark.parametrize("threshold", [0.6, 0.8, 0.9])
+def test_similar_sets_of_all_sizes_are_found(spark, threshold):
+    draw = random.Random(3)
+    sets = set()
+    for size in (1, 2, 5, 8, 9, 13, 20, 34, 60, 150):
+        for _ in range(6):
+            base = [f"t{draw.randrange(400)}" for _ in range(size)]
+            sets.add(frozenset(base))
+            sets |= {frozenset(base[draw.randint(0, size // 5):] + [f"new{draw.randrange(9)}" for _ in range(draw.randint(0, size // 8))])
+                     for _ in range(5)}
+    sets = sorted((s for s in sets if s), key=sorted)
+    expected = {(f"set{i:04d}", f"set{j:04d}") for i, a in enumerate(sets) for j, b in enumerate(sets)
+                if i < j and len(a & b) >= threshold * len(a | b) - 1e-12}
+    assert len(expected) > 50
+    assert {(r.a, r.b) for r in sim.similar_set_pairs(_nodes(spark, sets), threshold).collect()} == expected
+
+
+@pytest.mark.parametrize("search", [sim.similar_set_pairs, sim.minhash_set_pairs])
+def test_sets_with_a_few_common_tokens_are_not_compared(spark, monkeypatch, search):
+    compared = []
+    verify = sim._verify
+
+    def counted(cands, nodes, threshold):
+        compared.append(cands.count())
+        return verify(cands, nodes, threshold)
+
+    monkeypatch.setattr(sim, "_verify", counted)
+    # All sets share two tokens that are rare among the other sets' ones.
+    sets = [{"rare1", "rare2", *(f"t{i}_{j}" for j in range(10))} for i in range(200)]
+    assert search(_nodes(spark, sets), 0.8).count() == 0
+    assert compared == [0]
