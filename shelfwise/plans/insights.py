@@ -258,12 +258,11 @@ def ingredient_cooccurrence(mart: DataFrame, k: int = 10) -> DataFrame:
     """
     sets = with_tokens(mart).select(F.array_sort(F.array_distinct("tokens")).alias("set"))
     weighted = sets.where(F.size("set") > 1).groupBy("set").agg(F.count(F.lit(1)).alias("w"))
-    pairs = (
-        weighted.select("w", F.explode("set").alias("ingredient"), "set")
-        .select("w", "ingredient", F.explode("set").alias("partner"))
-        .where(F.col("ingredient") != F.col("partner"))
-    )
-    counts = pairs.groupBy("ingredient", "partner").agg(F.sum("w").alias("n_products"))
+    # Each pair is counted in one order; only the counts are turned round.
+    pairs = weighted.select("w", "set", F.posexplode("set").alias("_at", "first")).select(
+        "w", "first", F.explode(F.slice("set", F.col("_at") + 2, F.size("set"))).alias("second"))
+    both = F.array(*(F.struct(F.col(a).alias("ingredient"), F.col(b).alias("partner")) for a, b in (("first", "second"), ("second", "first"))))
+    counts = pairs.groupBy("first", "second").agg(F.sum("w").alias("n_products")).select(F.inline(both), "n_products")
     ranked = top_k_per_group(counts, ["ingredient"], [F.col("n_products").desc(), F.col("partner").asc()], k)
     return ranked.select("ingredient", "partner", "n_products", "rank")
 
