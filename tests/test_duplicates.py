@@ -5,6 +5,7 @@ import pytest
 from shelfwise.operators import similarity as sim
 from shelfwise.plans import duplicates
 from shelfwise.plans.duplicates_sql import INGREDIENT_DUPES_EXACT_SQL
+from shelfwise.session import shuffles_removed
 from tests.oracle import assert_same_rows, duckdb_rows
 
 THRESHOLD_SQL = INGREDIENT_DUPES_EXACT_SQL.replace("WHERE jaccard >= 0.8", "WHERE jaccard >= 0.55").replace(
@@ -115,3 +116,27 @@ def test_sets_with_a_few_common_tokens_are_not_compared(spark, monkeypatch, sear
     sets = [{"rare1", "rare2", *(f"t{i}_{j}" for j in range(10))} for i in range(200)]
     assert search(_nodes(spark, sets), 0.8).count() == 0
     assert compared == [0]
+
+
+@pytest.mark.parametrize("search", [sim.similar_set_pairs, sim.minhash_set_pairs])
+def test_keys_of_sets_are_shuffled_in_shares(spark, monkeypatch, search):
+    shares = []
+    meet = sim._pairs_that_meet
+
+    def counted(keyed, threshold):
+        shares.append(keyed.count())
+        return meet(keyed, threshold)
+
+    monkeypatch.setattr(sim, "_pairs_that_meet", counted)
+    sets = [{f"t{i}_{j}" for j in range(5 + i % 40)} for i in range(200)]
+    assert search(_nodes(spark, sets), 0.8).count() == 0
+    assert max(shares) < sum(shares) / 2
+
+
+def test_removal_of_shuffles_ends_with_its_context(spark):
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, None)
+    with pytest.raises(ValueError), shuffles_removed(spark):
+        assert spark.conf.get(name) == "true"
+        raise ValueError
+    assert spark.conf.get(name, None) == before
