@@ -15,6 +15,7 @@ from ..catalog import Tables
 from ..functions.text import ingredient_tokens, leading_word
 from ..operators.joins import UNKNOWN_BRAND, brand_pattern_join, substring_pairs
 from ..operators.ranking import top_k_per_group
+from ..session import fresh_work_dir
 from . import models
 
 POSITION_COLUMNS = (
@@ -146,18 +147,21 @@ def ingredient_frequency(mart: DataFrame) -> DataFrame:
 def risk_ingredient_exposure(mart: DataFrame, risk: DataFrame) -> DataFrame:
     """Per source and risk ingredient: mart rows with a token containing it, and their share.
 
-    The lookup is searched once per different token, and rows with the same tokens count together.
+    The lookup is searched once per different token, and rows with the same list count together.
     """
     lookup = risk.select("ingrediente", "risco", F.lower("ingrediente").alias("_needle"))
-    # Tokens hold no comma, so joined ones name a set of tokens.
-    token_set = F.sha2(F.concat_ws(",", F.array_sort(F.array_distinct("tokens"))), 256)
-    sets = with_tokens(mart).select("source", "tokens", token_set.alias("_set")).groupBy("source", "_set").agg(
-        F.first("tokens").alias("tokens"), F.count(F.lit(1)).alias("_rows"))
+    # Lists are grouped as text: arrays of tokens would be sorted in memory, several times as large.
+    spark, work = mart.sparkSession, fresh_work_dir(mart.sparkSession, "risk-exposure")
+    mart.groupBy("source", "ingredients_list").agg(F.count(F.lit(1)).alias("_rows")).write.parquet(f"{work}/lists")
+    lists = spark.read.parquet(f"{work}/lists")
+    sets = with_tokens(lists).withColumn("_set", F.sha2("ingredients_list", 256))
     placed = sets.select("source", "_set", "_rows", F.explode("tokens").alias("_token"))
     matches = substring_pairs(placed.select("_token").distinct(), "_token", lookup.select("_needle").distinct(), "_needle")
-    counts = placed.join(matches, "_token").select("source", "_set", "_rows", "_needle").distinct() \
+    # Stored, so that its size is known: few tokens match, and the lists needn't move to meet them.
+    matches.write.parquet(f"{work}/matches")
+    counts = placed.join(spark.read.parquet(f"{work}/matches"), "_token").select("source", "_set", "_rows", "_needle").distinct() \
         .groupBy("source", "_needle").agg(F.sum("_rows").alias("n_products"))
-    rows = mart.groupBy("source").agg(F.count(F.lit(1)).alias("_rows"))
+    rows = lists.groupBy("source").agg(F.sum("_rows").alias("_rows"))
     # The output has every risk row for each catalog tag, of which there are a few.
     grid = lookup.crossJoin(F.broadcast(rows))
     return grid.join(counts, ["source", "_needle"], "left").select(

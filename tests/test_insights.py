@@ -27,3 +27,12 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, query):
     tables_dir = f"{data_root}/{folder}"
     assert_same_rows(job(spark, tables_dir), query, tables_dir)
+
+
+def test_risk_exposure_groups_lists_without_sorting_them(spark):
+    mart = spark.createDataFrame([("a", "talc, water"), ("a", "water, talc"), ("a", "talc, water"), ("a", None), ("b", "water")],
+                                 "source string, ingredients_list string")
+    risk = spark.createDataFrame([("Talc", "high")], "ingrediente string, risco string")
+    exposure = insights.risk_ingredient_exposure(mart, risk)
+    assert {(r.source, r.n_products, r.share) for r in exposure.collect()} == {("a", 3, 0.75), ("b", 0, 0.0)}
+    assert "SortAggregate" not in exposure._jdf.queryExecution().executedPlan().toString()
