@@ -101,8 +101,12 @@ def price_per_box(sales: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(sales: DataFrame) -> DataFrame:
-    """Rows delivered more than once (all columns equal, nulls and NaN equal)."""
-    return sales.groupBy(*SALES_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Rows delivered more than once (all columns equal, nulls and NaN equal).
+
+    Few rows repeat, so counting them before they are shuffled would only fill the memory of
+    tasks that read many rows.
+    """
+    return sales.repartition(*SALES_RAW_COLUMNS).groupBy(*SALES_RAW_COLUMNS).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def date_anomalies(sales: DataFrame, as_of: dt.date, session_time_zone: str = "UTC") -> DataFrame:

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,3 +54,16 @@ def test_heavy_hitters_small_summary(spark):
     got = {r["product"]: r["est_share"] for r in heavy_hitters(df, "product", support=0.05, error=0.02).collect()}
     assert set(got) == {"a", "b", None}
     assert abs(got["a"] - 500 / 1100) <= 0.01
+
+
+def test_repeated_rows_are_counted_after_the_shuffle(spark):
+    row = ("Ana", None, "Gel", "2024-01-02", 0.0, 3, "a.csv", dt.datetime(2024, 2, 1))
+    amounts = (0.0, -0.0, float("nan"), float("nan"), None, None, 1.0)
+    rows = spark.createDataFrame([(*row[:4], a, *row[5:]) for a in amounts], (
+        "sales_person string, country string, product string, date string, amount double, boxes_shipped bigint, "
+        "_source_file string, _loaded_at timestamp"))
+    repeated = sales.duplicate_rows(rows)
+    # Grouped before the shuffle, nearly all rows of a large file would stay in one task's memory.
+    plan = repeated._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+    assert sorted((str(r.amount).strip("-"), r.copies) for r in repeated.collect()) == [("0.0", 2), ("None", 2), ("nan", 2)]
