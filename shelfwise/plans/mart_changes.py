@@ -4,22 +4,27 @@ Every raw catalog row gives its mart rows by itself, so two catalogs differ in t
 mart only where they differ as raw tables. A load is therefore compared with the
 catalog that it replaces, and only rows that came or went pass through the models.
 What they give is added to a log of changes. The mart is its first version plus the
-log: rows that no load changes are neither read nor written again.
+log: rows that no load changes are not written again.
+
+Loads that wait together are compared in one pass, so each raw row is read once,
+however many loads there are. Their changes still enter the log load by load.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..catalog import Tables
 from ..session import fresh_work_dir
-from ..sources.store import append_rows, read_table, replace_table
+from ..sources.store import append_partitions, append_rows, read_table, replace_table
 from .models import PRODUCT_COLUMNS, int_cosmetics_enrichment, int_skincare_enrichment, mart_unified_products
 
 LOG_COLUMNS = ("loaded_at", *PRODUCT_COLUMNS, "copies_before", "copies_after")
+#: What raw rows carry through the models: when their number changed, and by how much.
+CHANGE = ("loaded_at", "change")
 
 
 class ProductMart:
@@ -31,28 +36,31 @@ class ProductMart:
         self.extras = {"cosmetics_feed": cosmetics_extra, "skincare_feed": skincare_extra}
         self.brand_patterns = brand_patterns
 
-    def build(self, feeds: dict[str, DataFrame], extras: dict[str, DataFrame] | None = None) -> DataFrame:
-        """Mart rows of raw feed rows and supplementary rows; a feed that is not given has no rows."""
-        extras = self.extras if extras is None else extras
-        cosmetics = feeds.get("cosmetics_feed", self.extras["cosmetics_feed"].limit(0))
-        products = int_cosmetics_enrichment(cosmetics, extras["cosmetics_feed"])
-        empty = self.extras["skincare_feed"].limit(0).withColumn("price", F.lit(None).cast("string"))
-        return mart_unified_products(products, int_skincare_enrichment(
-            feeds.get("skincare_feed", empty), extras["skincare_feed"], self.brand_patterns))
+    def build(self, feeds: dict[str, DataFrame], extras: dict[str, DataFrame], keep: tuple[str, ...] = ()) -> DataFrame:
+        """Mart rows of raw feed rows and supplementary rows, with the columns ``keep`` of both."""
+        return mart_unified_products(
+            int_cosmetics_enrichment(feeds["cosmetics_feed"], extras["cosmetics_feed"], keep),
+            int_skincare_enrichment(feeds["skincare_feed"], extras["skincare_feed"], self.brand_patterns, keep=keep), keep)
+
+    def _no_rows(self) -> dict[str, DataFrame]:
+        """Both raw feeds without rows."""
+        none = {name: extra.limit(0) for name, extra in self.extras.items()}
+        return none | {"skincare_feed": none["skincare_feed"].withColumn("price", F.lit(None).cast("string"))}
 
     def create(self) -> None:
         """Store the first version: the supplementary feeds alone."""
-        replace_table(self.build({}).groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), f"{self.path}/first")
+        first = self.build(self._no_rows(), self.extras)
+        replace_table(first.groupBy(*PRODUCT_COLUMNS).agg(F.count(F.lit(1)).alias("copies")), f"{self.path}/first")
         empty = self.spark.createDataFrame([], "loaded_at timestamp").join(self._first().limit(0)).select(
             "loaded_at", *PRODUCT_COLUMNS, F.col("copies").alias("copies_before"), F.col("copies").alias("copies_after"))
-        append_rows(empty, f"{self.path}/changes")
+        append_rows(empty, f"{self.path}/changes/load=0")
 
     def _first(self) -> DataFrame:
         return read_table(self.spark, f"{self.path}/first")
 
     def changes(self) -> DataFrame:
         """One row per load and mart row whose number of copies it changed."""
-        return self.spark.read.parquet(f"{self.path}/changes")
+        return self.spark.read.parquet(f"{self.path}/changes").select(*LOG_COLUMNS)
 
     def _steps(self) -> DataFrame:
         """Mart rows with signed numbers of copies that add up to the current ones."""
@@ -63,50 +71,50 @@ class ProductMart:
         """Distinct rows of the mart with their number of ``copies``."""
         return self._steps().groupBy(*PRODUCT_COLUMNS).agg(F.sum("copies").alias("copies")).where("copies > 0")
 
-    def load(self, loaded_at: dt.datetime, feeds: dict[str, tuple[DataFrame, DataFrame]]) -> None:
-        """Bring the mart up to date with catalogs loaded at one instant: per feed, the old and the new raw rows.
+    def load(self, feeds: dict[str, DataFrame], after: dt.datetime | None = None) -> None:
+        """Bring the mart up to date with every load of both feeds, in time order.
 
-        A load that is already in the log is left as it is, so a stopped run can be
-        repeated. Lineage columns don't count as differences.
+        The rows of a feed with the same ``_loaded_at`` are one load, and those of both
+        feeds at one instant are taken together. If the mart has loads already, ``after`` is
+        the instant of the newest, and ``feeds`` must hold each feed's newest one, for the next is
+        compared with it. Loads in the log are left as they are, so a stopped run can be
+        repeated. Lineage doesn't count as a difference.
         """
-        if not self.changes().where(F.col("loaded_at") == F.lit(loaded_at)).isEmpty():
-            return
-        differences = {name: changed_rows(old, new) for name, (old, new) in feeds.items()}
-        none = {name: extra.limit(0) for name, extra in self.extras.items()}
-        sides = [self.build({name: repeat_rows(d, sign * F.col("_copies")) for name, d in differences.items()}, none)
-                 .groupBy(*PRODUCT_COLUMNS).agg((sign * F.count(F.lit(1))).alias("change")) for sign in (1, -1)]
-        change = sides[0].unionByName(sides[1]).groupBy(*PRODUCT_COLUMNS).agg(F.sum("change").alias("change")) \
+        logged = self.changes().select("loaded_at").distinct()
+        new = F.lit(True) if after is None else F.col("loaded_at") > F.lit(after)
+        differences = {name: changed_rows(feed).where(new).join(F.broadcast(logged), "loaded_at", "left_anti")
+                       for name, feed in feeds.items()}
+        none = {name: extra.limit(0).select("*", F.lit(None).cast("timestamp").alias("loaded_at"), F.lit(0).cast("bigint").alias("change"))
+                for name, extra in self.extras.items()}
+        change = self.build(differences, none, CHANGE).groupBy("loaded_at", *PRODUCT_COLUMNS).agg(F.sum("change").alias("change")) \
             .where("change != 0")
+        # The stored copies have no instant and thus come first.
+        earlier = self._steps().select(F.lit(None).cast("timestamp").alias("loaded_at"), *PRODUCT_COLUMNS, F.col("copies").alias("change"))
+        copies = F.sum("change").over(Window.partitionBy(*PRODUCT_COLUMNS).orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, 0))
+        log = earlier.unionByName(change).withColumn("copies_after", copies).where("loaded_at IS NOT NULL") \
+            .withColumn("copies_before", F.col("copies_after") - F.col("change"))
         work = fresh_work_dir(self.spark, "mart-change")
-        change.write.parquet(f"{work}/change")
-        change = self.spark.read.parquet(f"{work}/change")
-        # Only the history of changed rows is added up.
-        steps, key = self._steps().alias("s"), change.alias("c")
-        same = [F.col(f"s.{c}").eqNullSafe(F.col(f"c.{c}")) for c in PRODUCT_COLUMNS]
-        touched = steps.join(key, _all(same), "leftsemi").withColumn("change", F.lit(0))
-        before = F.sum("copies")
-        log = touched.unionByName(change.withColumn("copies", F.lit(0))).groupBy(*PRODUCT_COLUMNS) \
-            .agg(before.alias("copies_before"), (before + F.sum("change")).alias("copies_after"))
-        append_rows(log.select(F.lit(loaded_at).cast("timestamp").alias("loaded_at"), *LOG_COLUMNS[1:]), f"{self.path}/changes")
-
-
-def _all(conditions: list[Column]) -> Column:
-    out = conditions[0]
-    for condition in conditions[1:]:
-        out &= condition
-    return out
-
+        log.select(*LOG_COLUMNS).write.parquet(f"{work}/log")
+        # Neighbouring ranges give few files per load, and a large load is written by many tasks.
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.spark.read.parquet(f"{work}/log").withColumn("load", F.unix_micros("loaded_at")) \
+            .repartitionByRange(parts, "load", F.xxhash64("product_name", "ingredients_list")) \
+            .write.partitionBy("load").parquet(f"{work}/loads")
+        append_partitions(self.spark, f"{work}/loads", f"{self.path}/changes")
 
-def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Rows whose number differs between two versions of a table, with the difference as ``_copies``; lineage is left out."""
-    columns = [c for c in new.columns if c not in ("_source_file", "_loaded_at")]
-    versions = old.select(*columns, F.lit(-1).alias("_copies")).unionByName(new.select(*columns, F.lit(1).alias("_copies")))
-    return versions.groupBy(*columns).agg(F.sum("_copies").alias("_copies")).where("_copies != 0")
 
+def changed_rows(feed: DataFrame) -> DataFrame:
+    """Raw rows whose number a load changed: ``loaded_at``, the columns without lineage, and ``change``.
 
-def repeat_rows(rows: DataFrame, times: Column) -> DataFrame:
-    """Each row ``times`` times; rows with a number below 1 go."""
-    return rows.where(times > 0).withColumn("_copies", F.explode(F.sequence(F.lit(1), times))).drop("_copies")
+    Every row comes with its own load and goes with the next load of the feed.
+    """
+    columns = [c for c in feed.columns if c not in ("_source_file", "_loaded_at")]
+    loads = feed.select("_loaded_at").distinct() \
+        .select("_loaded_at", F.lead("_loaded_at").over(Window.orderBy("_loaded_at")).alias("_replaced_at"))  # one row per load
+    steps = F.inline(F.array(F.struct(F.col("_loaded_at").alias("loaded_at"), F.lit(1).alias("change")),
+                             F.struct(F.col("_replaced_at").alias("loaded_at"), F.lit(-1).alias("change"))))
+    return feed.join(F.broadcast(loads), "_loaded_at").select(*columns, steps).where("loaded_at IS NOT NULL") \
+        .groupBy("loaded_at", *columns).agg(F.sum("change").alias("change")).where("change != 0")
 
 
 def product_mart_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,11 +122,5 @@ def product_mart_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     mart = ProductMart(spark, fresh_work_dir(spark, "product-mart"), t.cosmetics_extra, t.skincare_extra, t.brand_patterns)
     mart.create()
-    feeds = {name: t.read(name) for name in mart.extras}
-    loads = sorted((r[0], name) for name, feed in feeds.items() for r in feed.select("_loaded_at").distinct().collect())
-    stored = {name: feed.limit(0) for name, feed in feeds.items()}
-    for loaded_at in sorted({at for at, _ in loads}):
-        new = {name: feeds[name].where(F.col("_loaded_at") == F.lit(loaded_at)) for at, name in loads if at == loaded_at}
-        mart.load(loaded_at, {name: (stored[name], rows) for name, rows in new.items()})
-        stored |= new
+    mart.load({name: t.read(name) for name in mart.extras})
     return mart.changes()

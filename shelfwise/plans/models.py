@@ -33,17 +33,17 @@ COSMETICS_STAGED = (
 SALES_COLUMNS = ("sales_person", "country", "product", "date", "price", "boxes_shipped")
 
 
-def stage_cosmetics(raw: DataFrame) -> DataFrame:
-    """Clean the ingredient list, keep multi-item lists, drop lineage."""
+def stage_cosmetics(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Clean the ingredient list, keep multi-item lists, drop lineage; columns named in ``keep`` stay, here and in later models."""
     cleaned = raw.withColumn("ingredients_list", clean_list_string("ingredients"))
-    return cleaned.where(has_multiple_items("ingredients_list")).select(*COSMETICS_STAGED)
+    return cleaned.where(has_multiple_items("ingredients_list")).select(*COSMETICS_STAGED, *keep)
 
 
 def stg_cosmetics_products(cosmetics_feed: DataFrame) -> DataFrame:
     return stage_cosmetics(cosmetics_feed)
 
 
-def stg_skincare_products(skincare_feed: DataFrame, lenient_prices: bool = True) -> DataFrame:
+def stg_skincare_products(skincare_feed: DataFrame, lenient_prices: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Clean lists, parse prices and keep multi-item lists of the skincare feed.
 
     Prices are read leniently by default (unreadable text becomes null); with
@@ -54,7 +54,7 @@ def stg_skincare_products(skincare_feed: DataFrame, lenient_prices: bool = True)
     return kept.select(
         "product_name", "product_type", "ingredients_skc_list",
         parse_price("price", lenient=lenient_prices).alias("price_numeric"),
-        "product_url",
+        "product_url", *keep,
     )
 
 
@@ -68,18 +68,18 @@ def stg_sales_data(sales_feed: DataFrame) -> DataFrame:
     )
 
 
-def _cosmetics_products(staged: DataFrame) -> DataFrame:
+def _cosmetics_products(staged: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return staged.select(
         F.col("name").alias("product_name"), "brand", F.col("label").alias("product_type"),
         "ingredients_list", "price", "rank", "dry", "oily", "sensitive",
-        F.lit(COSMETICS).alias("source"),
+        F.lit(COSMETICS).alias("source"), *keep,
     )
 
 
-def int_cosmetics_enrichment(cosmetics_feed: DataFrame, cosmetics_extra: DataFrame) -> DataFrame:
+def int_cosmetics_enrichment(cosmetics_feed: DataFrame, cosmetics_extra: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged cosmetics plus the supplementary feed staged the same way, repeats kept."""
-    base = _cosmetics_products(stage_cosmetics(cosmetics_feed))
-    extra = _cosmetics_products(stage_cosmetics(cosmetics_extra))
+    base = _cosmetics_products(stage_cosmetics(cosmetics_feed, keep), keep)
+    extra = _cosmetics_products(stage_cosmetics(cosmetics_extra, keep), keep)
     return base.unionByName(extra)
 
 
@@ -94,19 +94,19 @@ def _skincare_padding() -> list:
 
 
 def int_skincare_enrichment(skincare_feed: DataFrame, skincare_extra: DataFrame, brand_patterns: DataFrame,
-                            lenient_prices: bool = True) -> DataFrame:
+                            lenient_prices: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Staged skincare with pattern brands, plus the supplementary feed's own brands.
 
     A staged product gets one row per brand pattern contained in its name
     ('unknown' when none). Supplementary rows keep their stored brand and
     numeric price; only their lists are cleaned and filtered.
     """
-    staged = stg_skincare_products(skincare_feed, lenient_prices)
+    staged = stg_skincare_products(skincare_feed, lenient_prices, keep)
     branded = brand_pattern_join(staged, brand_patterns, "product_name").select(
         "product_name", "brand", "product_type",
         F.col("ingredients_skc_list").alias("ingredients_list"),
         F.col("price_numeric").cast("decimal(10,2)").alias("price"),
-        *_skincare_padding(),
+        *_skincare_padding(), *keep,
     )
     extra = (
         skincare_extra.withColumn("ingredients_list", clean_list_string("clean_ingreds"))
@@ -114,7 +114,7 @@ def int_skincare_enrichment(skincare_feed: DataFrame, skincare_extra: DataFrame,
         .select(
             "product_name", "brand", "product_type", "ingredients_list",
             F.col("price").cast("decimal(10,2)").alias("price"),
-            *_skincare_padding(),
+            *_skincare_padding(), *keep,
         )
     )
     return branded.unionByName(extra)
@@ -139,7 +139,7 @@ def int_skincare_pre_mart(enriched: DataFrame, skincare_labels: DataFrame, dedup
     return label_mapping_join(enriched, skincare_labels, "product_type", dedup_keys=dedup_keys)
 
 
-def conform_products(products: DataFrame) -> DataFrame:
+def conform_products(products: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Cast one catalog to the mart schema: price decimal, rank and flags as text."""
     return products.select(
         "product_name", "brand", "product_type", "ingredients_list",
@@ -148,13 +148,13 @@ def conform_products(products: DataFrame) -> DataFrame:
         number_text("dry").alias("dry"),
         number_text("oily").alias("oily"),
         number_text("sensitive").alias("sensitive"),
-        "source",
+        "source", *keep,
     )
 
 
-def mart_unified_products(cosmetics: DataFrame, skincare: DataFrame) -> DataFrame:
+def mart_unified_products(cosmetics: DataFrame, skincare: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Both enriched catalogs in one schema, cosmetics first, repeats kept."""
-    return conform_products(cosmetics).unionByName(conform_products(skincare))
+    return conform_products(cosmetics, keep).unionByName(conform_products(skincare, keep))
 
 
 def mart_sales(staged_sales: DataFrame) -> DataFrame:
