@@ -2,7 +2,7 @@
 
 Spark reads such a file in one task, because a task that starts in the middle
 can't tell whether it stands within quotes. Here every task reads lines of its
-own block of the file. Quotes come in pairs, so a line begins a record exactly if
+own part of the file, which is cut into blocks of lines. Quotes come in pairs, so a line begins a record exactly if
 an even number of quotes precedes it in the file. The number before each block
 comes from one count per block, the number within a block from a running sum.
 Only records that cross a block's end are put together across blocks.
@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from ..session import fresh_work_dir
 
+#: Lines that are numbered and put together by one task at a time; Spark's own blocks would each take hundreds of MB of memory.
+BLOCK_LINES = 1 << 15
 ALL_BEFORE = (Window.unboundedPreceding, -1)
 
 
@@ -32,7 +34,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame | None:
     line feed everywhere. Empty lines are left out. The order of records is lost.
     """
     lines = spark.read.option("lineSep", "\n").text(path) \
-        .select("value", F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("line"))
+        .select("value", F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("line"))
+    # A line takes a byte at least, so the blocks that begin in a task's part are numbered below the start of the next part.
+    in_part = F.col("line").bitwiseAND(F.lit((1 << 33) - 1))
+    lines = lines.select("value", (F.col("start") + F.floor(in_part / BLOCK_LINES)).alias("block"), "line")
     quotes = F.char_length("value") - F.char_length(F.replace("value", F.lit('"'), F.lit("")))
     work = fresh_work_dir(spark, "csv-records")
     lines.groupBy("block").agg(F.sum(quotes).alias("quotes"), F.min("line").alias("first"),
