@@ -12,10 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import valid_month
+from ..session import setting
 from ..sources.audit_log import SUCCESS, Attempt, append_attempts
 from ..sources.store import read_table, replace_table
 from .sales import SALES_RAW_COLUMNS, country_month
 
+#: A task that meets more files than this sorts the rows of the others.
+OPEN_FILES = 64
 SALES_TYPES = ("sales_person string, country string, product string, date string, amount double, boxes_shipped bigint, "
                "_loaded_at timestamp, _source_file string")
 
@@ -26,9 +29,13 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
 
 
 def store_files(sales: DataFrame, path: str) -> None:
-    """Write sales by file. A file that is stored already is replaced, all others stay untouched."""
-    sales.select(*SALES_RAW_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("_source_file").parquet(path)
+    """Write sales by file. A file that is stored already is replaced, all others stay untouched.
+
+    A task keeps the files of up to ``OPEN_FILES`` deliveries open, else it would have to sort all its rows by file.
+    """
+    with setting(sales.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES)):
+        sales.select(*SALES_RAW_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("_source_file").parquet(path)
 
 
 def store_totals(sales: DataFrame, path: str) -> None:
