@@ -29,9 +29,9 @@ def load_file(layer: RawLayer, landing_dir: str, file: str, table: str, schema:
     """Load one file. The attempt's message names columns that were ignored, or says why the file is refused."""
     path = f"{landing_dir.rstrip('/')}/{file}"
     try:
-        names = map(normalize_name, header_names(layer.spark, path, multi_line=True))
-        ignored = [n for n in names if n not in schema.names]
-        rows = add_lineage(read_csv_declared(layer.spark, path, schema, multi_line=True), file, loaded_at)
+        header = header_names(layer.spark, path, multi_line=True)
+        ignored = [n for n in map(normalize_name, header) if n not in schema.names]
+        rows = add_lineage(read_csv_declared(layer.spark, path, schema, multi_line=True, header=header), file, loaded_at)
         n = replace_table(rows, f"{layer.table_path(table)}/{file}")
     except Exception as error:
         return Attempt(table, file, 0, FAILED, str(error).strip().split("\n")[0][:500], loaded_at)

@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from shelfwise.sources import audit_log, file_series
+from shelfwise.sources import audit_log, csv, file_series
 from shelfwise.sources.ingest import RawLayer
 
 AT = dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc)
@@ -37,3 +37,13 @@ def test_columns_are_found_by_name(spark, tmp_path):
     assert rows == [a, a, b, ("Di", "UK", "Soap", "2021-04-01", 1.0, 1, "d.csv")]
     log = audit_log.read_log(spark, layer.log_path).orderBy("id").collect()
     assert [r.source_file for r in log] == ["a.csv", "b.csv", "c.csv", "a.csv", "b.csv", "d.csv"]
+
+
+def test_header_is_read_once_per_file(spark, tmp_path, monkeypatch):
+    read, headers = csv.header_names, []
+    for module in (csv, file_series):
+        monkeypatch.setattr(module, "header_names", lambda *a, **k: headers.append(a[1]) or read(*a, **k))
+    (tmp_path / "a.csv").write_text("Date,Product,Country,Sales Person,Amount ($),Boxes Shipped\n2024-01-05,Balm,Chile,Ana,2.5,3\n")
+    layer = RawLayer(spark, str(tmp_path / "raw"))
+    attempt = file_series.load_file(layer, str(tmp_path), "a.csv", "sales", file_series.SALES_SCHEMA, dt.datetime(2024, 2, 1))
+    assert (attempt.status, attempt.rows_loaded, len(headers)) == ("SUCCESS", 1, 1)
